@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .books import Books
-from .operators import finance, hierarchy, inventory, itc, receivables, sales, tax
+from .operators import (
+    anomalies, einvoice, entries, finance, hierarchy, inventory, itc, quality, receivables, sales, search,
+    tax, validation, views,
+)
+from .plans import merge
 
 FY_START = "2025-04-01"
 FY_END = "2026-03-31"
@@ -198,3 +202,178 @@ def reconcile_itc_summary(spark: SparkSession, books_dir: str) -> DataFrame:
 def itc_by_supplier(spark: SparkSession, books_dir: str) -> DataFrame:
     b = _books(spark, books_dir)
     return itc.itc_by_supplier(b.trn_voucher, b.supplier_claims, FY_START, FY_END, 1)
+
+
+# Nested store: child tables ---------------------------------------------------
+
+def explode_ledger_entries(spark: SparkSession, books_dir: str) -> DataFrame:
+    return entries.explode_ledger_entries(_books(spark, books_dir).trn_voucher)
+
+
+def explode_inventory_entries(spark: SparkSession, books_dir: str) -> DataFrame:
+    return entries.explode_inventory_entries(_books(spark, books_dir).trn_voucher)
+
+
+def explode_cost_allocations(spark: SparkSession, books_dir: str) -> DataFrame:
+    return entries.explode_cost_allocations(_books(spark, books_dir).trn_voucher)
+
+
+def explode_bill_allocations(spark: SparkSession, books_dir: str) -> DataFrame:
+    return entries.explode_bill_allocations(_books(spark, books_dir).trn_voucher)
+
+
+def voucher_totals(spark: SparkSession, books_dir: str) -> DataFrame:
+    return entries.voucher_totals(_books(spark, books_dir).trn_voucher)
+
+
+# Data quality -------------------------------------------------------------------
+
+def _store(b: Books) -> dict:
+    return {name: getattr(b, name) for _, name in quality.ENTITY_TABLES}
+
+
+def content_hashes(spark: SparkSession, books_dir: str) -> DataFrame:
+    return quality.content_hashes(_books(spark, books_dir).mst_ledger)
+
+
+def content_drift(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return quality.ledger_content_drift(b.mst_ledger, b.ledger_changes)
+
+
+def orphan_entries(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return quality.orphan_entries(b.trn_voucher, b.mst_ledger)
+
+
+def health_check(spark: SparkSession, books_dir: str) -> DataFrame:
+    return quality.health_check(_store(_books(spark, books_dir)))
+
+
+def sync_status(spark: SparkSession, books_dir: str) -> DataFrame:
+    return quality.sync_status(_store(_books(spark, books_dir)))
+
+
+# Merges and change feeds ----------------------------------------------------------
+
+def upsert_vouchers(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return merge.run_upsert_vouchers(spark, b.trn_voucher, b.voucher_changes)
+
+
+def upsert_masters(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return merge.run_upsert_masters(spark, b.mst_ledger, b.ledger_changes)
+
+
+def incremental_changes(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return merge.incremental_changes(b.trn_voucher, b.voucher_changes, batch_size=5000)
+
+
+def advance_watermark(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return merge.advance_watermark(b.trn_voucher, b.voucher_changes)
+
+
+def classify_changes(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return merge.classify_changes(b.trn_voucher, b.voucher_changes)
+
+
+# Views, paging, SQL -------------------------------------------------------------
+
+def v_sales_summary(spark: SparkSession, books_dir: str) -> DataFrame:
+    return views.v_sales_summary(_books(spark, books_dir).trn_voucher)
+
+
+def v_receivables(spark: SparkSession, books_dir: str) -> DataFrame:
+    return views.v_receivables(_books(spark, books_dir).trn_voucher, AS_OF)
+
+
+def v_gst_summary(spark: SparkSession, books_dir: str) -> DataFrame:
+    return views.v_gst_summary(_books(spark, books_dir).trn_voucher)
+
+
+def v_stock_summary(spark: SparkSession, books_dir: str) -> DataFrame:
+    return views.v_stock_summary(_books(spark, books_dir).mst_stock_item)
+
+
+def v_party_position(spark: SparkSession, books_dir: str) -> DataFrame:
+    return views.v_party_position(_books(spark, books_dir).mst_ledger)
+
+
+def view_page(spark: SparkSession, books_dir: str) -> DataFrame:
+    page = views.view_page(views.v_sales_summary(_books(spark, books_dir).trn_voucher), limit=1000, offset=1000)
+    return page.select("page_pos", "company", "guid", "date", "voucher_type", "total_amount")
+
+
+SCOPED_COMPANY = "Neelkanth Polymers LLP"
+
+
+def scope_company(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .books import scope_company as scope
+    from pyspark.sql import functions as F
+    b = scope(_books(spark, books_dir), SCOPED_COMPANY)
+    return (b.trn_voucher.select(F.lit("trn_voucher").alias("table_name"), "company", "guid", "alter_id")
+            .unionByName(b.mst_ledger.select(F.lit("mst_ledger").alias("table_name"), "company", "guid",
+                                             "alter_id")))
+
+
+# A typical ad-hoc question: live voucher counts and totals per company and type.
+ADHOC_QUERY = """
+SELECT company, voucher_type, count(*) AS vouchers, sum(total_amount) AS total
+FROM trn_voucher WHERE NOT is_cancelled AND NOT is_void
+GROUP BY company, voucher_type ORDER BY company, voucher_type
+"""
+
+
+def adhoc_sql(spark: SparkSession, books_dir: str) -> DataFrame:
+    views.register_views(_books(spark, books_dir), AS_OF)
+    return views.adhoc_sql(spark, ADHOC_QUERY, limit=1000)
+
+
+# Search and anomalies ------------------------------------------------------------
+
+def search_text(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return search.search(b.mst_ledger, b.trn_voucher, "steel", limit=20)
+
+
+def fuzzy_search(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return search.fuzzy_search(b.mst_ledger, b.trn_voucher, "Shree Hardware Pune", limit=20, threshold=0.3)
+
+
+def anomaly_high_value(spark: SparkSession, books_dir: str) -> DataFrame:
+    return anomalies.anomaly_high_value(_books(spark, books_dir).trn_voucher, AS_OF, 30, 2)
+
+
+def anomaly_round_amount(spark: SparkSession, books_dir: str) -> DataFrame:
+    return anomalies.anomaly_round_amount(_books(spark, books_dir).trn_voucher, AS_OF, 30, 50000)
+
+
+def anomaly_empty_narration(spark: SparkSession, books_dir: str) -> DataFrame:
+    return anomalies.anomaly_empty_narration(_books(spark, books_dir).trn_voucher, AS_OF, 30, 10000)
+
+
+# Validation and e-invoices --------------------------------------------------------
+
+def validate_vouchers(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return validation.validate_vouchers(b.draft_vouchers, b.mst_voucher_type, b.mst_ledger, b.trn_voucher)
+
+
+def validate_ledgers(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return validation.validate_ledgers(b.draft_ledgers, b.mst_ledger, b.mst_group)
+
+
+def validate_einvoices(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return einvoice.validate_einvoices(b.trn_voucher, b.mst_ledger, b.mst_stock_item)
+
+
+def build_einvoices(spark: SparkSession, books_dir: str) -> DataFrame:
+    b = _books(spark, books_dir)
+    return einvoice.build_einvoices(b.trn_voucher, b.mst_ledger, b.mst_stock_item)
