@@ -377,3 +377,116 @@ def validate_einvoices(spark: SparkSession, books_dir: str) -> DataFrame:
 def build_einvoices(spark: SparkSession, books_dir: str) -> DataFrame:
     b = _books(spark, books_dir)
     return einvoice.build_einvoices(b.trn_voucher, b.mst_ledger, b.mst_stock_item)
+
+
+# Landed export files -------------------------------------------------------------
+
+def _files(spark: SparkSession, books_dir: str) -> DataFrame:
+    return _books(spark, books_dir).export_files
+
+
+def triage_responses(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import triage
+    return triage.triage_report(_files(spark, books_dir))
+
+
+def ingest_ledgers(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_ledgers(_files(spark, books_dir)).select(*masters.LEDGER_COLUMNS)
+
+
+def ingest_groups(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_groups(_files(spark, books_dir))
+
+
+def ingest_stock_items(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_stock_items(_files(spark, books_dir))
+
+
+def ingest_voucher_types(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_voucher_types(_files(spark, books_dir))
+
+
+def ingest_units(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_units(_files(spark, books_dir))
+
+
+def ingest_stock_groups(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_stock_groups(_files(spark, books_dir))
+
+
+def ingest_cost_centres(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_cost_centres(_files(spark, books_dir))
+
+
+def ingest_godowns(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.ingest_godowns(_files(spark, books_dir)).drop("landed_at")
+
+
+def godown_summary(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import masters
+    return masters.godown_summary(_files(spark, books_dir))
+
+
+def ingest_vouchers_xml(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import vouchers
+    accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "xml")
+    return vouchers.voucher_record_summary(accepted, cost=True)
+
+
+def ingest_vouchers_json(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import vouchers
+    accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "json")
+    return vouchers.voucher_record_summary(accepted, cost=False)
+
+
+def ingest_day_book(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import vouchers
+    return vouchers.ingest_day_book(_files(spark, books_dir))
+
+
+def ingest_outstanding_bills(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import reports
+    return reports.ingest_outstanding_bills(_files(spark, books_dir))
+
+
+def ingest_statement_report(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import reports
+    return reports.ingest_statement_report(_files(spark, books_dir))
+
+
+def ingest_trial_balance_report(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import reports
+    return reports.ingest_trial_balance_report(_files(spark, books_dir)).drop("landed_at")
+
+
+def ingest_import_results(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import reports
+    return reports.ingest_import_results(_files(spark, books_dir))
+
+
+def ingest_gstr1(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import returns
+    return returns.ingest_gstr1(_files(spark, books_dir))
+
+
+def ingest_gstr2a(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import returns
+    return returns.ingest_gstr2a(_files(spark, books_dir))
+
+
+def ingest_gstr3b(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import returns
+    return returns.ingest_gstr3b(_files(spark, books_dir))
+
+
+def ingest_gstr9(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .sources import returns
+    return returns.ingest_gstr9(_files(spark, books_dir))

@@ -250,3 +250,124 @@ def vouchers(files):
                         g("VOUCHERNUMBER") or "", date(g("DATE")), g("PARTYLEDGERNAME"), boolean(g("ISCANCELLED")),
                         boolean(g("ISVOID")), total, gst, len(posts), len(stock), n_cost, n_bill))
     return acc, rej
+
+
+OUTWARD = (("taxable_value", ("TAXABLE",)), ("igst", ("IGST",)), ("cgst", ("CGST",)),
+           ("sgst", ("SGST", "SCTAX")), ("cess", ("CESS",)))
+INWARD = (("taxable_value", ("TAXABLE",)), ("cgst", ("CGST",)), ("sgst", ("SGST", "SCTAX")),
+          ("igst", ("IGST",)), ("cess", ("CESS",)), ("itc_available", ("ITC",)))
+JSON_KEYS = {"taxable_value": "taxablevalue", "igst": "integratedtax", "cgst": "centraltax",
+             "sgst": "statetax", "cess": "cess"}
+FIVE = ("taxable_value", "igst", "cgst", "sgst", "cess")
+
+
+def _block(el, heads, texts=()):
+    vals = {h: Decimal("0").quantize(Q) for h, _ in heads}
+    txt = {t: None for t in texts}
+    for sub in el.iter():
+        if sub is el or not sub.text:
+            continue
+        tag = sub.tag.upper()
+        for h, keys in heads:
+            if any(k in tag for k in keys):
+                vals[h] = amount(sub.text)
+                break
+        else:
+            if tag in txt:
+                txt[tag] = sub.text
+    return vals, txt
+
+
+def _walk(text):
+    """(kind, element) in document order for headings and blocks."""
+    root = ET.fromstring(text)
+    out = []
+    for el in root.iter():
+        if el.tag == "DSPDISPNAME":
+            name = (el.text or "").strip()
+            out.append(("head", name if name and not name.startswith("-") else None))
+        elif el.tag == "DSPACCINFO":
+            out.append(("block", el))
+    return out
+
+
+def gstr1(files):
+    rows = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok":
+            continue
+        if fmt == "xml":
+            section, bno = None, 0
+            for kind, x in _walk(text):
+                if kind == "head":
+                    section = x or section
+                    continue
+                bno += 1
+                if section is None:
+                    continue
+                vals, txt = _block(x, OUTWARD, ("VOUCHERNUMBER", "PARTYGSTIN"))
+                if any(vals[k] != 0 for k in FIVE):
+                    rows.append((fid, bno, company, section, (txt["VOUCHERNUMBER"] or "").strip(),
+                                 (txt["PARTYGSTIN"] or "").strip(), *[vals[k] for k in FIVE]))
+        else:
+            data = json.loads(text).get("data", {})
+            bno = 0
+            for section, blocks in data.items():
+                for b in (blocks if isinstance(blocks, list) else [blocks]):
+                    bno += 1
+                    vals = {k: amount(_j(b, JSON_KEYS[k])) for k in FIVE}
+                    if any(vals[k] != 0 for k in FIVE):
+                        rows.append((fid, bno, company, section, "", "", *[vals[k] for k in FIVE]))
+    return rows
+
+
+def summary_return(files, first_nonzero):
+    rows = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok":
+            continue
+        sections = []
+        if fmt == "xml":
+            for kind, x in _walk(text):
+                if kind == "head":
+                    if x:
+                        sections.append([x, []])
+                elif sections:
+                    sections[-1][1].append(_block(x, OUTWARD)[0])
+        else:
+            for name, blocks in json.loads(text).get("data", {}).items():
+                sections.append([name, [{k: amount(_j(b, JSON_KEYS[k])) for k in FIVE}
+                                        for b in (blocks if isinstance(blocks, list) else [blocks])]])
+        for i, (name, blocks) in enumerate(sections, 1):
+            if first_nonzero:
+                hit = next((b for b in blocks if any(b[k] != 0 for k in FIVE)), None)
+                if hit:
+                    rows.append((fid, i, company, name, *[hit[k] for k in FIVE]))
+            else:
+                rows.append((fid, i, company, name,
+                             *[sum((b[k] for b in blocks), Decimal("0")).quantize(Q) for k in FIVE]))
+    return rows
+
+
+def statements(files, name_tag, amount_tag):
+    rows = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok":
+            continue
+        if fmt == "xml":
+            root = ET.fromstring(text)
+            names = [((n.findtext("DSPDISPNAME") or "").strip()) for n in root.findall(name_tag)]
+            amts = [(amount(a.findtext("DSPCLDRAMT/DSPCLDRAMTA")), amount(a.findtext("DSPCLCRAMT/DSPCLCRAMTA")))
+                    for a in root.findall(amount_tag)]
+        else:
+            data = json.loads(text).get("data", {})
+            names = [(_j(n, "dspdispname") or "").strip() for n in _jlist(data, "dspaccname")]
+            amts = [(amount((a.get("dspcldramt") or {}).get("dspcldramta")),
+                     amount((a.get("dspclcramt") or {}).get("dspclcramta"))) for a in _jlist(data, "dspaccinfo")]
+        for i, (n, (dr, cr)) in enumerate(zip(names, amts), 1):
+            if n:
+                rows.append((fid, company, i, n, dr, cr))
+    return rows
