@@ -490,3 +490,37 @@ def ingest_gstr3b(spark: SparkSession, books_dir: str) -> DataFrame:
 def ingest_gstr9(spark: SparkSession, books_dir: str) -> DataFrame:
     from .sources import returns
     return returns.ingest_gstr9(_files(spark, books_dir))
+
+
+# Incremental load ------------------------------------------------------------------
+
+def sync_books(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Load the landed VOUCHER and LEDGER files into a store seeded with the stored books."""
+    from .plans.store import Store
+    from .plans.sync import sync_books as run
+    from .session import fresh_path
+    store = Store(spark, fresh_path(spark, "store"))
+    store.adopt(books_dir, 0)
+    files = _files(spark, books_dir).filter("request IN ('VOUCHER', 'LEDGER')")
+    return run(spark, files, store)
+
+
+def sync_errors(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Quarantine of voucher records that fail to parse, appended to an errors table; newest 100."""
+    from .plans.sync import newest_errors, voucher_errors
+    from .session import fresh_path
+    path = fresh_path(spark, "sync_errors")
+    voucher_errors(_files(spark, books_dir)).write.mode("append").parquet(path)
+    return newest_errors(spark.read.parquet(path), 100)
+
+
+def trial_balance_vs_erp(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .operators import erp_checks
+    b = _books(spark, books_dir)
+    return erp_checks.trial_balance_vs_erp(b.export_files, b.mst_ledger)
+
+
+def gstr1_books_vs_erp(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .operators import erp_checks
+    b = _books(spark, books_dir)
+    return erp_checks.gstr1_books_vs_erp(b.export_files, b.trn_voucher)
