@@ -524,3 +524,92 @@ def gstr1_books_vs_erp(spark: SparkSession, books_dir: str) -> DataFrame:
     from .operators import erp_checks
     b = _books(spark, books_dir)
     return erp_checks.gstr1_books_vs_erp(b.export_files, b.trn_voucher)
+
+
+# Sinks, payloads and imports ----------------------------------------------------------
+
+EXPORT_COLUMNS = ("guid", "date", "voucher_number", "party_ledger", "total_amount")
+IMPORT_RUN_AT = "2026-03-31 09:00:00"
+
+
+def export_csv(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Sales vouchers exported as CSV (5,000 rows per file) and read back as text."""
+    from pyspark.sql import functions as F
+    from .plans import export
+    from .session import fresh_path
+    path = fresh_path(spark, "export-csv")
+    export.export_csv(export.export_table(_books(spark, books_dir), "vouchers"), path, EXPORT_COLUMNS,
+                      F.col("voucher_type") == "Sales", None, 5000)
+    return export.read_csv_export(spark, path, EXPORT_COLUMNS)
+
+
+def export_json(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Sales vouchers exported as JSON Lines and read back."""
+    from pyspark.sql import functions as F
+    from .plans import export
+    from .session import fresh_path
+    path = fresh_path(spark, "export-json")
+    export.export_json(export.export_table(_books(spark, books_dir), "vouchers"), path, EXPORT_COLUMNS,
+                       F.col("voucher_type") == "Sales")
+    return export.read_json_export(spark, path, EXPORT_COLUMNS)
+
+
+def export_bundle(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .plans import export
+    from .session import fresh_path
+    return export.export_bundle(_books(spark, books_dir), fresh_path(spark, "bundle"))
+
+
+def generate_report(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Every report in every format for the as-of date; returns what was written."""
+    from .plans import export
+    from .session import fresh_path
+    b = _books(spark, books_dir)
+    root = fresh_path(spark, "reports")
+    written = []
+    for report in export.report_frames(b, AS_OF):
+        for fmt in ("json", "csv", "html"):
+            path = f"{root}/{report}.{fmt}"
+            written.append((report, fmt, path, export.generate_report(b, report, AS_OF, fmt, path)))
+    return spark.createDataFrame(written, "report string, format string, path string, rows long")
+
+
+def ledger_payloads(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .operators import payloads
+    drafts = _books(spark, books_dir).draft_ledgers
+    return payloads.ledger_payloads(drafts, "xml").unionByName(payloads.ledger_payloads(drafts, "json"))
+
+
+def voucher_payloads(spark: SparkSession, books_dir: str) -> DataFrame:
+    from .operators import payloads
+    drafts = _books(spark, books_dir).draft_vouchers
+    return payloads.voucher_payloads(drafts, "xml").unionByName(payloads.voucher_payloads(drafts, "json"))
+
+
+def _prepare(spark: SparkSession, books_dir: str):
+    import datetime as dt
+    from .plans import export
+    from .session import fresh_path
+    b = _books(spark, books_dir)
+    run_at = dt.datetime.fromisoformat(IMPORT_RUN_AT)
+    root = fresh_path(spark, "imports")
+    env_v, audit_v = export.prepare_import(b, "voucher", "xml", f"{root}/vouchers", run_at=run_at)
+    env_l, audit_l = export.prepare_import(b, "ledger", "xml", f"{root}/ledgers", run_at=run_at)
+    audit_path = f"{root}/audit_log"
+    export.append_audit(audit_v.unionByName(audit_l), audit_path)
+    return env_v, env_l, spark.read.parquet(audit_path)
+
+
+def prepare_import(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Import envelopes for the valid draft vouchers and ledgers, with their draft counts."""
+    from pyspark.sql import functions as F
+    env_v, env_l, _ = _prepare(spark, books_dir)
+    return (env_v.withColumn("kind", F.lit("voucher")).unionByName(env_l.withColumn("kind", F.lit("ledger")))
+            .select("kind", "company", "batch", F.col("value").alias("envelope")))
+
+
+def audit_log(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Audit events of an import run, listed for that whole day, newest first."""
+    from .plans import export
+    _, _, audit = _prepare(spark, books_dir)
+    return export.audit_log(audit, IMPORT_RUN_AT[:10], IMPORT_RUN_AT[:10], None, None, limit=100)
