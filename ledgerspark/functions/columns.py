@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero():
+    """Money zero."""
+    return F.lit(0).cast(MONEY)
 
 
 def col(c) -> Column:
@@ -55,15 +59,15 @@ def blank(c) -> Column:
 
 def nz(c) -> Column:
     """Null money becomes 0."""
-    return F.coalesce(money(c), ZERO)
+    return F.coalesce(money(c), zero())
 
 
 def debit_part(c) -> Column:
-    return F.greatest(money(c), ZERO)
+    return F.greatest(money(c), zero())
 
 
 def credit_part(c) -> Column:
-    return F.greatest(money(-col(c)), ZERO)
+    return F.greatest(money(-col(c)), zero())
 
 
 def sum_money(c) -> Column:

@@ -321,7 +321,7 @@ def scope_company(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 # A typical ad-hoc question: live voucher counts and totals per company and type.
-ADHOC_QUERY = """
+ADHOC_QUERY = ADHOC_SQL = """
 SELECT company, voucher_type, count(*) AS vouchers, sum(total_amount) AS total
 FROM trn_voucher WHERE NOT is_cancelled AND NOT is_void
 GROUP BY company, voucher_type ORDER BY company, voucher_type

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    ZERO, as_date, credit_part, debit_part, in_period, latest_by_name, live,
+    zero, as_date, credit_part, debit_part, in_period, latest_by_name, live,
     money, postings, sum_if, sum_money,
 )
 
@@ -30,7 +30,7 @@ def trial_balance(ledgers: DataFrame, start=None, end=None) -> DataFrame:
         F.col("parent_group").alias("group_name"),
         debit_part("opening_balance").alias("opening_debit"),
         credit_part("opening_balance").alias("opening_credit"),
-        ZERO.alias("period_debit"), ZERO.alias("period_credit"),
+        zero().alias("period_debit"), zero().alias("period_credit"),
         debit_part("closing_balance").alias("closing_debit"),
         credit_part("closing_balance").alias("closing_credit"),
     )
@@ -66,9 +66,9 @@ def trial_balance_postings(ledgers: DataFrame, vouchers: DataFrame, start, end)
     sums = sums.join(master, ["company", "name"])
     out = (ledgers.join(sums, (ledgers.guid == sums.pick), "left")
            .select(ledgers.company, ledgers.guid, ledgers.name.alias("ledger_name"),
-                   money(ledgers.opening_balance + F.coalesce(sums.before, ZERO)).alias("opening"),
-                   F.coalesce(sums.p_debit, ZERO).alias("period_debit"),
-                   money(-F.coalesce(sums.p_credit_neg, ZERO)).alias("period_credit")))
+                   money(ledgers.opening_balance + F.coalesce(sums.before, zero())).alias("opening"),
+                   F.coalesce(sums.p_debit, zero()).alias("period_debit"),
+                   money(-F.coalesce(sums.p_credit_neg, zero())).alias("period_credit")))
     closing = money(F.col("opening") + F.col("period_debit") - F.col("period_credit"))
     return out.select(
         "company", "guid", "ledger_name",

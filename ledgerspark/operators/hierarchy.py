@@ -121,3 +121,16 @@ SELECT g.company, g.guid, g.name,
        l.done AS cyclic
 FROM mst_group g JOIN last l ON l.start_guid = g.guid
 """
+
+BALANCE_BY_PRIMARY_GROUP_SQL = GROUP_HIERARCHY_SQL.replace("SELECT g.company, g.guid, g.name,", """, h AS (
+SELECT g.company, g.guid, g.name, g.alter_id,""", 1).rstrip() + """),
+r AS (SELECT company, name, root FROM (
+        SELECT *, row_number() OVER (PARTITION BY company, name ORDER BY alter_id DESC, guid DESC) rn FROM h)
+      WHERE rn = 1)
+SELECT l.company, coalesce(r.root, '(unresolved)') AS root, count(*) AS ledgers,
+       CAST(coalesce(sum(closing_balance) FILTER (WHERE closing_balance > 0), 0) AS DECIMAL(18,4)) AS debit,
+       CAST(-coalesce(sum(closing_balance) FILTER (WHERE closing_balance < 0), 0) AS DECIMAL(18,4)) AS credit,
+       CAST(coalesce(sum(closing_balance), 0) AS DECIMAL(18,4)) AS net
+FROM mst_ledger l LEFT JOIN r ON r.company = l.company AND r.name = l.parent_group
+GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import ZERO, in_period, live, money, sum_if
+from ..functions.columns import zero, in_period, live, money, sum_if
 from .tax import array_sum
 
 STATUSES = ("matched", "mismatched", "missing_in_books", "missing_in_2a")
@@ -194,7 +194,7 @@ def itc_by_supplier(vouchers: DataFrame, claims: DataFrame, start, end, toleranc
             .when(st == "missing_in_2a", F.col("books_tax")))
     return rows.groupBy("company", "supplier_gstin").agg(
         *[F.count_if(st == s).alias(s) for s in STATUSES],
-        money(F.coalesce(F.sum(risk), ZERO)).alias("tax_at_risk"))
+        money(F.coalesce(F.sum(risk), zero())).alias("tax_at_risk"))
 
 
 ITC_BY_SUPPLIER_SQL = _RECONCILE_CTE + """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import ZERO, as_date, live, money, sum_if, sum_money
+from ..functions.columns import zero, as_date, live, money, sum_if, sum_money
 
 AGING_LABELS = ("1-30", "31-60", "61-90", "90+")
 
@@ -33,7 +33,7 @@ def bills(vouchers: DataFrame, as_of, voucher_type: str = "Sales", overdue_only:
         out = out.filter(F.col("overdue_days") > 0)
     out = out.filter(F.col("overdue_days") >= min_days)
     return out.select("company", "guid", "party", "date", "voucher_number", "amount",
-                      ZERO.alias("paid"), F.col("amount").alias("outstanding"),
+                      zero().alias("paid"), F.col("amount").alias("outstanding"),
                       F.lit(voucher_type).alias("bill_type"), "overdue_days")
 
 
@@ -164,10 +164,10 @@ def daily_digest(vouchers: DataFrame, ledgers: DataFrame, items: DataFrame, as_o
     return (companies.join(totals, "company", "left").join(balances, "company", "left")
             .join(top, "company", "left").join(low, "company", "left")
             .select("company",
-                    F.coalesce("sales_total", ZERO).alias("sales_total"),
-                    F.coalesce("purchase_total", ZERO).alias("purchase_total"),
-                    F.coalesce("cash_balance", ZERO).alias("cash_balance"),
-                    F.coalesce("bank_balance", ZERO).alias("bank_balance"),
+                    F.coalesce("sales_total", zero()).alias("sales_total"),
+                    F.coalesce("purchase_total", zero()).alias("purchase_total"),
+                    F.coalesce("cash_balance", zero()).alias("cash_balance"),
+                    F.coalesce("bank_balance", zero()).alias("bank_balance"),
                     F.coalesce("top_overdue", empty).alias("top_overdue"),
                     F.coalesce("low_stock", empty).alias("low_stock")))
 

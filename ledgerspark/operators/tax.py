@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import ZERO, as_date, blank, in_period, live, money, sum_money
+from ..functions.columns import zero, as_date, blank, in_period, live, money, sum_money
 
 HEADS = ("CGST", "SGST", "IGST")
 OUTWARD_TYPES = ("Sales", "Credit Note")
@@ -49,7 +49,7 @@ def gst_summary(vouchers: DataFrame, start, end) -> DataFrame:
     companies = vouchers.select("company").distinct()
     out = companies.join(sums, "company", "left")
     cols = [f"{h.lower()}_collected" for h in HEADS] + [f"{h.lower()}_paid" for h in HEADS]
-    out = out.select("company", *[F.coalesce(c, ZERO).alias(c) for c in cols])
+    out = out.select("company", *[F.coalesce(c, zero()).alias(c) for c in cols])
     net_itc = money(F.col("cgst_paid") + F.col("sgst_paid") + F.col("igst_paid"))
     collected = F.col("cgst_collected") + F.col("sgst_collected") + F.col("igst_collected")
     return out.select("*", net_itc.alias("net_itc"), money(collected - net_itc).alias("net_liability"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..books import STORE_TABLES, Books
-from ..functions.columns import ZERO, as_date, live, money
+from ..functions.columns import zero, as_date, live, money
 
 MAX_ROWS = 5000
 DEFAULT_ROWS = 1000
@@ -38,7 +38,7 @@ def v_receivables(vouchers: DataFrame, as_of) -> DataFrame:
                             & (F.col("total_amount") > 0))
             .select("company", "guid", F.col("party_ledger").alias("party_name"),
                     F.col("date").alias("bill_date"), F.col("voucher_number").alias("bill_number"),
-                    money("total_amount").alias("bill_amount"), ZERO.alias("paid_amount"),
+                    money("total_amount").alias("bill_amount"), zero().alias("paid_amount"),
                     money("total_amount").alias("outstanding_amount"), overdue.alias("overdue_days"),
                     "voucher_type"))
 
@@ -149,3 +149,11 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, limit: in
     cap = max(1, min(int(limit), MAX_ROWS))
     text = sql.strip().rstrip(";")
     return spark.sql(f"SELECT * FROM ({text}) AS adhoc LIMIT {cap}", args=args or None)
+
+
+SCOPE_COMPANY_SQL = """
+SELECT 'trn_voucher' AS table_name, company, guid, alter_id FROM trn_voucher
+WHERE company = 'Neelkanth Polymers LLP'
+UNION ALL
+SELECT 'mst_ledger', company, guid, alter_id FROM mst_ledger WHERE company = 'Neelkanth Polymers LLP'
+"""

@@ -72,10 +72,17 @@ def export_csv(df: DataFrame, path: str, columns=None, where=None, limit=None, c
     return read_csv_export(df.sparkSession, path, out.columns).count()
 
 
+# Marks a quoted empty field while reading, so that "" reads back as empty
+# text and an unquoted empty field as null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Read an export back as text: null stays null and empty text stays empty."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .schema(schema).csv(path))
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def export_json(df: DataFrame, path: str, columns=None, where=None, limit=None, chunk_size: int = CHUNK_SIZE) -> int:
@@ -232,3 +239,18 @@ def audit_log(audit: DataFrame, start=None, end=None, entity=None, operation=Non
     return (audit.filter(cond)
             .orderBy(F.col("event_at").desc(), F.col("entity_type"), F.col("record_id"))
             .limit(limit))
+
+
+EXPORT_SALES_SQL = """
+SELECT guid, strftime(date, '%Y-%m-%d') AS date, voucher_number, party_ledger,
+       CAST(total_amount AS VARCHAR) AS total_amount
+FROM trn_voucher WHERE voucher_type = 'Sales'
+"""
+EXPORT_BUNDLE_SQL = """
+SELECT 'ledgers' AS table_alias, count(*) AS row_count FROM mst_ledger
+UNION ALL SELECT 'groups', count(*) FROM mst_group
+UNION ALL SELECT 'stock_items', count(*) FROM mst_stock_item
+UNION ALL SELECT 'vouchers', count(*) FROM trn_voucher
+UNION ALL SELECT 'ledger_entries', CAST(coalesce(sum(len(ledger_entries)), 0) AS BIGINT) FROM trn_voucher
+UNION ALL SELECT 'inventory_entries', CAST(coalesce(sum(len(inventory_entries)), 0) AS BIGINT) FROM trn_voucher
+"""
