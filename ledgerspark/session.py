@@ -42,11 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``.  Only when the session names
     none (a local run or a test) a fresh folder is made and registered.
+    The same folder is registered as the context's checkpoint directory, so
+    ``DataFrame.checkpoint`` writes there too.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
