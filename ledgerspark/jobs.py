@@ -564,13 +564,7 @@ def generate_report(spark: SparkSession, books_dir: str) -> DataFrame:
     """Every report in every format for the as-of date; returns what was written."""
     from .plans import export
     from .session import fresh_path
-    b = _books(spark, books_dir)
-    root = fresh_path(spark, "reports")
-    written = []
-    for report in export.report_frames(b, AS_OF):
-        for fmt in ("json", "csv", "html"):
-            path = f"{root}/{report}.{fmt}"
-            written.append((report, fmt, path, export.generate_report(b, report, AS_OF, fmt, path)))
+    written = export.generate_reports(_books(spark, books_dir), AS_OF, fresh_path(spark, "reports"))
     return spark.createDataFrame(written, "report string, format string, path string, rows long")
 
 

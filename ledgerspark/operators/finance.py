@@ -287,3 +287,16 @@ FROM (SELECT v.company, v.ledger_entries[i].ledger_name AS ledger_name,
             WHERE NOT is_cancelled AND NOT is_void) v
       GROUP BY 1, 2, 3)
 """
+
+
+def ledger_lookup(ledgers: DataFrame, names) -> DataFrame:
+    """Master rows of the named ledgers, in every company.
+
+    ``names`` is a list of exact names, or a DataFrame with a ``name`` column
+    (and optionally ``company``) for lookups of many names at once; that case
+    is a semi join, so the ledger master is never collected.
+    """
+    if isinstance(names, DataFrame):
+        keys = ["company", "name"] if "company" in names.columns else ["name"]
+        return ledgers.join(names.select(*keys).distinct(), keys, "left_semi")
+    return ledgers.filter(F.col("name").isin(list(names)))

@@ -153,6 +153,24 @@ def generate_report(books: Books, report: str, as_of, fmt: str, path: str) -> in
     return write_report(report_frames(books, as_of)[report], path, fmt)
 
 
+def generate_reports(books: Books, as_of, root: str, formats=("json", "csv", "html"), reports=None) -> list:
+    """Write several reports in several formats; each report is computed once.
+
+    The report is first written as Parquet under ``root/_data`` and every
+    format is rendered from that copy.  Returns (report, format, path, rows).
+    """
+    frames = report_frames(books, as_of)
+    written = []
+    for name in reports or list(frames):
+        data = f"{root}/_data/{name}"
+        frames[name].write.mode("errorifexists").parquet(data)
+        df = books.spark.read.parquet(data)
+        for fmt in formats:
+            path = f"{root}/{name}.{fmt}"
+            written.append((name, fmt, path, write_report(df, path, fmt)))
+    return written
+
+
 # Import envelopes and audit --------------------------------------------------------
 
 IMPORT_IDS = {"ledger": "All Masters", "voucher": "Vouchers"}
