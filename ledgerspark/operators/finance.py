@@ -19,12 +19,20 @@ INCOME_GROUPS = ("Direct Income", "Indirect Incomes", "Sales Accounts")
 EXPENSE_GROUPS = ("Direct Expenses", "Indirect Expenses", "Purchase Accounts")
 
 
-def trial_balance(ledgers: DataFrame, start=None, end=None) -> DataFrame:
-    """Snapshot trial balance: opening and closing split into debit and credit.
+def trial_balance(ledgers: DataFrame, start=None, end=None, basis: str = "snapshot",
+                  vouchers: DataFrame | None = None) -> DataFrame:
+    """Trial balance: opening and closing split into debit and credit.
 
-    ``start`` and ``end`` are accepted for symmetry with the postings basis;
-    the snapshot does not depend on them and period amounts are 0.
+    On the default ``snapshot`` basis the balances are the ERP's snapshots,
+    the dates do not change the result and period amounts are 0.  On the
+    ``postings`` basis (``vouchers`` required) see :func:`trial_balance_postings`.
     """
+    if basis == "postings":
+        if vouchers is None:
+            raise ValueError("the postings basis needs the vouchers")
+        return trial_balance_postings(ledgers, vouchers, start, end)
+    if basis != "snapshot":
+        raise ValueError(f"basis must be 'snapshot' or 'postings', not {basis!r}")
     return ledgers.select(
         "company", "guid", F.col("name").alias("ledger_name"),
         F.col("parent_group").alias("group_name"),

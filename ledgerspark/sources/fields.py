@@ -129,3 +129,40 @@ def xml_unescape(c: Column) -> Column:
     for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
         out = F.replace(out, F.lit(ent), F.lit(ch))
     return out
+
+
+# Field kinds understood by normalize_fields, each a function of the raw text.
+RULES = {
+    "text": lambda c: c,
+    "optional_text": optional_text,
+    "amount": amount,
+    "optional_amount": optional_amount,
+    "date": date,
+    "boolean": boolean,
+    "integer": integer,
+    "quantity": quantity,
+    "rate": rate,
+    "tax_rate": tax_rate,
+}
+
+
+def normalize_fields(df, spec: dict):
+    """Type raw text columns in one projection, by rule.
+
+    ``spec`` maps an output column to ``(rule, source column)`` or
+    ``(rule, source column, default)``; rules are the keys of ``RULES``.
+    Columns not in the spec are kept.  A ``parse_warnings`` array names every
+    amount that was present but unreadable (and so taken as 0).
+    """
+    cols, warnings = [], []
+    for out, item in spec.items():
+        rule, source = item[0], F.col(item[1])
+        value = RULES[rule](source)
+        if len(item) > 2:
+            value = F.coalesce(value, F.lit(item[2]))
+        cols.append(value.alias(out))
+        if rule in ("amount", "optional_amount"):
+            warnings.append(F.when(amount_unreadable(source), F.lit(f"unreadable amount in {item[1]}")))
+    keep = [c for c in df.columns if c not in spec]
+    warn = F.filter(F.array(*warnings), lambda x: x.isNotNull()) if warnings else F.array().cast("array<string>")
+    return df.select(*keep, *cols, warn.alias("parse_warnings"))

@@ -53,3 +53,11 @@ def test_tax_rate_zero_is_null(spark):
 
 def test_xml_unescape(spark):
     assert _one(spark, ["A &amp; B", "&lt;x&gt;", "&#8387;5"], fx.xml_unescape) == ["A & B", "<x>", "⃃5"]
+
+
+def test_normalize_fields_types_and_warns(spark):
+    df = spark.createDataFrame([("k", "1,000.00", "20250401", "Yes")], "key string, amt string, d string, b string")
+    row = fx.normalize_fields(df, {"amount": ("amount", "amt"), "date": ("date", "d"),
+                                   "flag": ("boolean", "b")}).collect()[0]
+    assert (row.key, row.amount, row.date, row.flag) == ("k", Decimal("0.0000"), dt.date(2025, 4, 1), True)
+    assert row.parse_warnings == ["unreadable amount in amt"]
