@@ -11,12 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from .books import Books
+from .books import scope_company as scope
 from .operators import (
-    anomalies, einvoice, entries, finance, hierarchy, inventory, itc, quality, receivables, sales, search,
-    tax, validation, views,
+    anomalies, einvoice, entries, erp_checks, finance, hierarchy, inventory, itc, payloads, quality, receivables,
+    sales, search, tax, validation, views,
 )
-from .plans import merge
+from .plans import export, merge
+from .plans.store import Store
+from .plans.sync import newest_errors, voucher_errors
+from .plans.sync import sync_books as run_sync
+from .session import fresh_path
+from .sources import masters, reports, returns, triage, vouchers
 
 FY_START = "2025-04-01"
 FY_END = "2026-03-31"
@@ -312,8 +322,6 @@ SCOPED_COMPANY = "Neelkanth Polymers LLP"
 
 
 def scope_company(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .books import scope_company as scope
-    from pyspark.sql import functions as F
     b = scope(_books(spark, books_dir), SCOPED_COMPANY)
     return (b.trn_voucher.select(F.lit("trn_voucher").alias("table_name"), "company", "guid", "alter_id")
             .unionByName(b.mst_ledger.select(F.lit("mst_ledger").alias("table_name"), "company", "guid",
@@ -386,109 +394,88 @@ def _files(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def triage_responses(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import triage
     return triage.triage_report(_files(spark, books_dir))
 
 
 def ingest_ledgers(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_ledgers(_files(spark, books_dir)).select(*masters.LEDGER_COLUMNS)
 
 
 def ingest_groups(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_groups(_files(spark, books_dir))
 
 
 def ingest_stock_items(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_stock_items(_files(spark, books_dir))
 
 
 def ingest_voucher_types(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_voucher_types(_files(spark, books_dir))
 
 
 def ingest_units(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_units(_files(spark, books_dir))
 
 
 def ingest_stock_groups(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_stock_groups(_files(spark, books_dir))
 
 
 def ingest_cost_centres(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_cost_centres(_files(spark, books_dir))
 
 
 def ingest_godowns(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.ingest_godowns(_files(spark, books_dir)).drop("landed_at")
 
 
 def godown_summary(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import masters
     return masters.godown_summary(_files(spark, books_dir))
 
 
 def ingest_vouchers_xml(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import vouchers
     accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "xml")
     return vouchers.voucher_record_summary(accepted, cost=True)
 
 
 def ingest_vouchers_json(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import vouchers
     accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "json")
     return vouchers.voucher_record_summary(accepted, cost=False)
 
 
 def ingest_day_book(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import vouchers
     return vouchers.ingest_day_book(_files(spark, books_dir))
 
 
 def ingest_outstanding_bills(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import reports
     return reports.ingest_outstanding_bills(_files(spark, books_dir))
 
 
 def ingest_statement_report(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import reports
     return reports.ingest_statement_report(_files(spark, books_dir))
 
 
 def ingest_trial_balance_report(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import reports
     return reports.ingest_trial_balance_report(_files(spark, books_dir)).drop("landed_at")
 
 
 def ingest_import_results(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import reports
     return reports.ingest_import_results(_files(spark, books_dir))
 
 
 def ingest_gstr1(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import returns
     return returns.ingest_gstr1(_files(spark, books_dir))
 
 
 def ingest_gstr2a(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import returns
     return returns.ingest_gstr2a(_files(spark, books_dir))
 
 
 def ingest_gstr3b(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import returns
     return returns.ingest_gstr3b(_files(spark, books_dir))
 
 
 def ingest_gstr9(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .sources import returns
     return returns.ingest_gstr9(_files(spark, books_dir))
 
 
@@ -496,32 +483,25 @@ def ingest_gstr9(spark: SparkSession, books_dir: str) -> DataFrame:
 
 def sync_books(spark: SparkSession, books_dir: str) -> DataFrame:
     """Load the landed VOUCHER and LEDGER files into a store seeded with the stored books."""
-    from .plans.store import Store
-    from .plans.sync import sync_books as run
-    from .session import fresh_path
     store = Store(spark, fresh_path(spark, "store"))
     store.adopt(books_dir, 0)
     files = _files(spark, books_dir).filter("request IN ('VOUCHER', 'LEDGER')")
-    return run(spark, files, store)
+    return run_sync(spark, files, store)
 
 
 def sync_errors(spark: SparkSession, books_dir: str) -> DataFrame:
     """Quarantine of voucher records that fail to parse, appended to an errors table; newest 100."""
-    from .plans.sync import newest_errors, voucher_errors
-    from .session import fresh_path
     path = fresh_path(spark, "sync_errors")
     voucher_errors(_files(spark, books_dir)).write.mode("append").parquet(path)
     return newest_errors(spark.read.parquet(path), 100)
 
 
 def trial_balance_vs_erp(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .operators import erp_checks
     b = _books(spark, books_dir)
     return erp_checks.trial_balance_vs_erp(b.export_files, b.mst_ledger)
 
 
 def gstr1_books_vs_erp(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .operators import erp_checks
     b = _books(spark, books_dir)
     return erp_checks.gstr1_books_vs_erp(b.export_files, b.trn_voucher)
 
@@ -534,9 +514,6 @@ IMPORT_RUN_AT = "2026-03-31 09:00:00"
 
 def export_csv(spark: SparkSession, books_dir: str) -> DataFrame:
     """Sales vouchers exported as CSV (5,000 rows per file) and read back as text."""
-    from pyspark.sql import functions as F
-    from .plans import export
-    from .session import fresh_path
     path = fresh_path(spark, "export-csv")
     export.export_csv(export.export_table(_books(spark, books_dir), "vouchers"), path, EXPORT_COLUMNS,
                       F.col("voucher_type") == "Sales", None, 5000)
@@ -545,9 +522,6 @@ def export_csv(spark: SparkSession, books_dir: str) -> DataFrame:
 
 def export_json(spark: SparkSession, books_dir: str) -> DataFrame:
     """Sales vouchers exported as JSON Lines and read back."""
-    from pyspark.sql import functions as F
-    from .plans import export
-    from .session import fresh_path
     path = fresh_path(spark, "export-json")
     export.export_json(export.export_table(_books(spark, books_dir), "vouchers"), path, EXPORT_COLUMNS,
                        F.col("voucher_type") == "Sales")
@@ -555,35 +529,26 @@ def export_json(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def export_bundle(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .plans import export
-    from .session import fresh_path
     return export.export_bundle(_books(spark, books_dir), fresh_path(spark, "bundle"))
 
 
 def generate_report(spark: SparkSession, books_dir: str) -> DataFrame:
     """Every report in every format for the as-of date; returns what was written."""
-    from .plans import export
-    from .session import fresh_path
     written = export.generate_reports(_books(spark, books_dir), AS_OF, fresh_path(spark, "reports"))
     return spark.createDataFrame(written, "report string, format string, path string, rows long")
 
 
 def ledger_payloads(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .operators import payloads
     drafts = _books(spark, books_dir).draft_ledgers
     return payloads.ledger_payloads(drafts, "xml").unionByName(payloads.ledger_payloads(drafts, "json"))
 
 
 def voucher_payloads(spark: SparkSession, books_dir: str) -> DataFrame:
-    from .operators import payloads
     drafts = _books(spark, books_dir).draft_vouchers
     return payloads.voucher_payloads(drafts, "xml").unionByName(payloads.voucher_payloads(drafts, "json"))
 
 
 def _prepare(spark: SparkSession, books_dir: str):
-    import datetime as dt
-    from .plans import export
-    from .session import fresh_path
     b = _books(spark, books_dir)
     run_at = dt.datetime.fromisoformat(IMPORT_RUN_AT)
     root = fresh_path(spark, "imports")
@@ -596,7 +561,6 @@ def _prepare(spark: SparkSession, books_dir: str):
 
 def prepare_import(spark: SparkSession, books_dir: str) -> DataFrame:
     """Import envelopes for the valid draft vouchers and ledgers, with their draft counts."""
-    from pyspark.sql import functions as F
     env_v, env_l, _ = _prepare(spark, books_dir)
     return (env_v.withColumn("kind", F.lit("voucher")).unionByName(env_l.withColumn("kind", F.lit("ledger")))
             .select("kind", "company", "batch", F.col("value").alias("envelope")))
@@ -604,6 +568,5 @@ def prepare_import(spark: SparkSession, books_dir: str) -> DataFrame:
 
 def audit_log(spark: SparkSession, books_dir: str) -> DataFrame:
     """Audit events of an import run, listed for that whole day, newest first."""
-    from .plans import export
     _, _, audit = _prepare(spark, books_dir)
     return export.audit_log(audit, IMPORT_RUN_AT[:10], IMPORT_RUN_AT[:10], None, None, limit=100)

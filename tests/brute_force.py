@@ -10,7 +10,7 @@ import datetime as dt
 import json
 import re
 import xml.etree.ElementTree as ET
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal, DecimalException
 
 Q = Decimal("0.0001")
 
@@ -83,7 +83,7 @@ def amount(s):
         if not v.is_finite():
             return Decimal("0").quantize(Q)
         return (v * sign).quantize(Q)
-    except InvalidOperation:
+    except DecimalException:
         return Decimal("0").quantize(Q)
 
 
@@ -117,8 +117,9 @@ def quantity(s):
     if s is None or not str(s).strip():
         return Decimal("0").quantize(Q)
     try:
-        return Decimal(str(s).strip().split()[0]).quantize(Q)
-    except InvalidOperation:
+        v = Decimal(str(s).strip().split()[0])
+        return v.quantize(Q) if v.is_finite() else Decimal("0").quantize(Q)
+    except DecimalException:
         return Decimal("0").quantize(Q)
 
 
@@ -126,8 +127,9 @@ def rate(s):
     if s is None or not str(s).strip():
         return Decimal("0").quantize(Q)
     try:
-        return Decimal(str(s).strip().split("/")[0].strip()).quantize(Q)
-    except InvalidOperation:
+        v = Decimal(str(s).strip().split("/")[0].strip())
+        return v.quantize(Q) if v.is_finite() else Decimal("0").quantize(Q)
+    except DecimalException:
         return Decimal("0").quantize(Q)
 
 

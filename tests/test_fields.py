@@ -61,3 +61,33 @@ def test_normalize_fields_types_and_warns(spark):
                                    "flag": ("boolean", "b")}).collect()[0]
     assert (row.key, row.amount, row.date, row.flag) == ("k", Decimal("0.0000"), dt.date(2025, 4, 1), True)
     assert row.parse_warnings == ["unreadable amount in amt"]
+
+
+def _random_texts(n: int, seed: int = 7) -> list[str]:
+    """Made-up amount, date and flag texts mixing digits, signs, spaces, suffixes and junk."""
+    import random
+    rnd = random.Random(seed)
+    parts = ["1", "0", "12", "007", "3.5", ".25", "1,000", "-", "+", " ", "  ", "Cr", "Dr", "cr", "e3",
+             "abc", "Yes", "yes", "NO", "2025", "0230", "1231", "\t", "/Nos", " Kgs", "99999999999999", "1e2"]
+    return ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 4))) for _ in range(n)]
+
+
+def test_field_rules_agree_with_plain_python(spark):
+    from . import brute_force as B
+    texts = _random_texts(3000) + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, raw string")
+    rows = df.select("i", fx.amount(F.col("raw")).alias("a"), fx.date(F.col("raw")).alias("d"),
+                     fx.boolean(F.col("raw")).alias("b"), fx.quantity(F.col("raw")).alias("q"),
+                     fx.rate(F.col("raw")).alias("r")).collect()
+    for row in rows:
+        t = texts[row.i]
+        expected_amount = B.amount(t)
+        if abs(expected_amount) >= Decimal("1e14"):
+            expected_amount = Decimal("0.0000")
+        assert row.a == expected_amount, (t, row.a)
+        assert row.d == B.date(t), (t, row.d)
+        assert row.b == B.boolean(t), (t, row.b)
+        q = B.quantity(t)
+        assert row.q == (q if abs(q) < Decimal("1e14") else Decimal("0.0000")), (t, row.q)
+        r = B.rate(t)
+        assert row.r == (r if abs(r) < Decimal("1e14") else Decimal("0.0000")), (t, row.r)
