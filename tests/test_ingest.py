@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from ledgerspark.sources import masters, reports, returns, triage, vouchers
@@ -98,3 +99,35 @@ def test_statements_pair_by_position(reports_landed):
     _same(expected, got)
     tb = [r[:6] for r in reports.ingest_trial_balance_report(files).collect()]
     _same(B.statements(_files(table, "TRIAL BALANCE"), "DSPACCNAME", "DSPACCINFO"), tb)
+
+
+def test_landed_folder_reader_matches_the_table_reader(spark, scratch):
+    from ledgerspark.sources import landed
+    path, table = _landed("sf0.01")
+    ok = [r for r in table.itertuples() if r.request in ("VOUCHER", "LEDGER") and r.fmt == "xml"
+          and B.triage(r.body, r.encoding)[1] == "ok"]
+    for r in ok:
+        folder = f"{scratch}/{r.request.lower()}/{r.encoding}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{r.file_id}.xml", "wb") as fh:
+            fh.write(r.body)
+    files = spark.read.parquet(os.path.join(path, "export_files.parquet"))
+    cols = ["company", "guid", "alter_id", "voucher_type", "voucher_number", "date", "party_ledger", "is_cancelled",
+            "is_void", "total_amount", "gst_amount", "n_ledger_entries", "n_inventory_entries",
+            "n_cost_allocations", "n_bill_allocations"]
+    company = F.lit("Co")
+    got, got_rej = [], 0
+    for enc in sorted({r.encoding for r in ok if r.request == "VOUCHER"}):
+        acc, rej = landed.landed_vouchers_xml(spark, f"{scratch}/voucher/{enc}", company,
+                                               "UTF-16" if enc == "utf-16" else "UTF-8")
+        got += vouchers.voucher_record_summary(acc.withColumn("file_id", F.lit(0)).withColumn("record_no", F.lit(0))
+                                               ).withColumn("company", company).select(*cols).collect()
+        got_rej += rej.count()
+    acc, rej = vouchers.ingest_vouchers(files, "xml")
+    expected = vouchers.voucher_record_summary(acc).withColumn("company", company).select(*cols).collect()
+    _same(expected, got)
+    assert got_rej == rej.count()
+    lcols = ["guid", "alter_id", "name", "parent_group", "opening_balance", "closing_balance", "gstin", "party_name"]
+    led = landed.landed_ledgers_xml(spark, f"{scratch}/ledger/utf-8", company).select(*lcols).collect()
+    table_rows = (masters.ingest_ledgers(files.filter("fmt = 'xml' AND encoding = 'utf-8'")).select(*lcols).collect())
+    _same(table_rows, led)
