@@ -37,6 +37,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written table versions.
 
@@ -45,17 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
     The same folder is registered as the context's checkpoint directory, so
     ``DataFrame.checkpoint`` writes there too.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    current = sc.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="ledgerspark-")
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
