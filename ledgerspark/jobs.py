@@ -64,6 +64,11 @@ def ledger_balance(spark: SparkSession, books_dir: str) -> DataFrame:
     return finance.ledger_balance(_books(spark, books_dir).mst_ledger, CHECK_LEDGERS)
 
 
+def ledger_lookup(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Master rows of the standard check ledgers, in every company."""
+    return finance.ledger_lookup(_books(spark, books_dir).mst_ledger, CHECK_LEDGERS)
+
+
 def cash_and_bank_balance(spark: SparkSession, books_dir: str) -> DataFrame:
     return finance.cash_and_bank_balance(_books(spark, books_dir).mst_ledger)
 
@@ -256,6 +261,10 @@ def orphan_entries(spark: SparkSession, books_dir: str) -> DataFrame:
     return quality.orphan_entries(b.trn_voucher, b.mst_ledger)
 
 
+def unbalanced_vouchers(spark: SparkSession, books_dir: str) -> DataFrame:
+    return quality.unbalanced_vouchers(_books(spark, books_dir).trn_voucher)
+
+
 def health_check(spark: SparkSession, books_dir: str) -> DataFrame:
     return quality.health_check(_store(_books(spark, books_dir)))
 

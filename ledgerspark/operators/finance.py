@@ -308,3 +308,9 @@ def ledger_lookup(ledgers: DataFrame, names) -> DataFrame:
         keys = ["company", "name"] if "company" in names.columns else ["name"]
         return ledgers.join(names.select(*keys).distinct(), keys, "left_semi")
     return ledgers.filter(F.col("name").isin(list(names)))
+
+
+LEDGER_LOOKUP_SQL = """
+SELECT * FROM mst_ledger
+WHERE name IN ('Cash', 'HDFC Bank Current A/c', 'Counter Sales - Walk-in', 'Sales - Local', 'No Such Ledger')
+"""

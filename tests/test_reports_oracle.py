@@ -93,6 +93,8 @@ CASES = [
     (jobs.export_csv, export.EXPORT_SALES_SQL),
     (jobs.export_json, export.EXPORT_SALES_SQL),
     (jobs.export_bundle, export.EXPORT_BUNDLE_SQL),
+    (jobs.unbalanced_vouchers, quality.UNBALANCED_VOUCHERS_SQL),
+    (jobs.ledger_lookup, finance.LEDGER_LOOKUP_SQL),
 ]
 
 TABLE_SETS = ["sf0.01", "odd"]
