@@ -71,3 +71,19 @@ def test_sync_counts_and_replay(spark, scratch):
              for r in sync_books(spark, files, store).collect()}
     assert all(a == 0 and b == w for a, b, w in again.values())
     assert {k: v[2] for k, v in again.items()} == {k: v[3] for k, v in got.items()}
+
+
+def test_one_entity_failing_does_not_stop_the_other(spark, scratch):
+    path = os.path.join(data_root(), "sf0.01")
+    seed = f"{scratch}/seed"
+    # A store whose ledger table is missing: the ledger step fails, the vouchers still load.
+    spark.read.parquet(os.path.join(path, "trn_voucher.parquet")).write.parquet(f"{seed}/trn_voucher.parquet")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(seed, 0)
+    files = spark.read.parquet(os.path.join(path, "export_files.parquet")).filter(
+        "request IN ('VOUCHER', 'LEDGER')")
+    rows = sync_books(spark, files, store).collect()
+    assert {r.entity for r in rows} == {"voucher"} and sum(r.accepted for r in rows) > 0
+    errors = spark.read.parquet(f"{scratch}/store/sync_errors")
+    assert errors.filter("reason LIKE 'entity_failed%' AND entity_type = 'ledger'").count() == 1
+    assert store.current()[0] == 1
