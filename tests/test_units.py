@@ -143,3 +143,63 @@ def test_detect_deletions_refuses_an_empty_snapshot(spark):
     got = {r.company: r for r in quality.detect_deletions(stored, snapshot).collect()}
     assert got["Co"].missing == 1 and got["Co"].missing_guids == ["b"] and not got["Co"].refused
     assert got["Other"].refused and got["Other"].missing == 0 and got["Other"].missing_guids == []
+
+
+def test_gstr1_heads_party_line_and_whole_word_cess(spark):
+    from ledgerspark.operators import tax
+    v = vouchers_df(spark, [
+        voucher("s1", party="Buyer", entries=[("Buyer", 1190), ("Sales - Local", -1000), ("Output CGST 9%", -90),
+                                             ("Output SGST 9%", -90), ("Processing Charges", -5),
+                                             ("Cess on Sales", -5)]),
+        voucher("c1", voucher_type="Credit Note", party="Buyer", entries=[("Buyer", -118), ("Sales - Local", 100),
+                                                                          ("IGST Output", 18)]),
+    ])
+    got = {r.guid: r for r in tax.gstr1_invoices(v, "2025-04-01", "2026-03-31").collect()}
+    s1 = got["s1"]
+    assert (s1.taxable_value, s1.cgst, s1.sgst, s1.igst, s1.cess) == (D(1005), D(90), D(90), D(0), D(5))
+    assert s1.invoice_value == D(1190)
+    c1 = got["c1"]
+    assert (c1.taxable_value, c1.igst, c1.invoice_value) == (D(100), D(18), D(118))
+
+
+def test_receivable_aging_bucket_edges(spark):
+    from ledgerspark.operators import receivables
+    as_of = dt.date(2026, 3, 31)
+    rows = [voucher(f"v{d}", party="P", total=1, date=as_of - dt.timedelta(days=d)) for d in (0, 30, 31, 60, 61, 90, 91)]
+    r = receivables.receivables_aging_buckets(vouchers_df(spark, rows), as_of).collect()[0]
+    assert (r.b_1_30, r.b_31_60, r.b_61_90, r.b_90_plus, r.total) == (D(2), D(2), D(2), D(1), D(7))
+
+
+def test_content_hash_tells_null_from_empty(spark):
+    rows = [ledger("a", "X", gstin=None), ledger("b", "X", gstin="")]
+    got = {r.guid: r.content_hash for r in quality.content_hashes(ledgers_df(spark, rows)).collect()}
+    assert got["a"] != got["b"] and len(got["a"]) == 64
+
+
+def test_adhoc_sql_refuses_statements_and_caps_rows(spark):
+    import pytest
+    from pyspark.errors import ParseException
+    from ledgerspark.operators import views
+    spark.range(10000).createOrReplaceTempView("numbers_for_test")
+    assert views.adhoc_sql(spark, "SELECT * FROM numbers_for_test", limit=10**6).count() == 5000
+    with pytest.raises(ParseException):
+        views.adhoc_sql(spark, "DROP TABLE numbers_for_test")
+
+
+def test_view_page_past_the_end_is_empty(spark):
+    from ledgerspark.operators import views
+    v = vouchers_df(spark, [voucher(f"g{i}") for i in range(5)])
+    page = views.view_page(views.v_sales_summary(v), limit=3, offset=3).collect()
+    assert [(r.page_pos, r.guid) for r in page] == [(1, "g3"), (2, "g4")]
+    assert views.view_page(views.v_sales_summary(v), limit=3, offset=9).count() == 0
+
+
+def test_validate_ledgers_trims_before_matching(spark):
+    drafts = spark.createDataFrame([(1, "Co", "  Cash ", "Nowhere", "0"), (2, "Co", " ", None, None)],
+                                   "draft_id long, company string, name string, parent_group string, "
+                                   "opening_balance string")
+    groups = spark.createDataFrame([("g", "Co", 1, "Sundry Debtors", "Primary")],
+                                   "guid string, company string, alter_id long, name string, parent string")
+    got = {r.draft_id: r.errors for r in validation.validate_ledgers(
+        drafts, ledgers_df(spark, [ledger("l", "Cash")]), groups).collect()}
+    assert got == {1: ["name_exists", "parent_unknown"], 2: ["name_blank"]}
