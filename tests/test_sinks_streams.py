@@ -86,3 +86,16 @@ def test_reports_stay_in_the_jvm_and_push_filters(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, job.__name__
     plan = jobs.sales_by_party(spark, books)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "date" in plan
+
+
+def test_stream_with_a_new_checkpoint_still_merges_new_files(spark, scratch):
+    seed = vouchers_df(spark, [voucher("a", alter_id=1, total=1)])
+    seed.write.parquet(f"{scratch}/seed/trn_voucher.parquet")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(f"{scratch}/seed", 0)
+    _land(spark, [voucher("a", alter_id=2, total=2)], f"{scratch}/l1")
+    merge_stream.continuous_sync(spark, f"{scratch}/l1", store, f"{scratch}/cp1").awaitTermination()
+    _land(spark, [voucher("b", alter_id=1, total=3)], f"{scratch}/l2")
+    merge_stream.continuous_sync(spark, f"{scratch}/l2", store, f"{scratch}/cp2").awaitTermination()
+    got = sorted(map(tuple, store.table("trn_voucher").select("guid", "alter_id").collect()))
+    assert got == [("a", 2), ("b", 1)]
