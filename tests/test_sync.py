@@ -87,3 +87,20 @@ def test_one_entity_failing_does_not_stop_the_other(spark, scratch):
     errors = spark.read.parquet(f"{scratch}/store/sync_errors")
     assert errors.filter("reason LIKE 'entity_failed%' AND entity_type = 'ledger'").count() == 1
     assert store.current()[0] == 1
+
+
+def test_sync_of_every_master_then_replay(spark, scratch):
+    from ledgerspark.plans.sync import MASTER_SPECS
+    path = os.path.join(data_root(), "sf0.01")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(path, 0)
+    files = spark.read.parquet(os.path.join(path, "export_files.parquet"))
+    entities = ("ledger", *MASTER_SPECS, "voucher")
+    first = sync_books(spark, files, store, entities).collect()
+    assert {r.entity for r in first} == set(entities)
+    assert all(r.watermark_after >= r.watermark_before for r in first)
+    for entity in MASTER_SPECS:
+        merged = store.table(MASTER_SPECS[entity][1])
+        assert merged.groupBy("company", "guid").count().filter("count > 1").count() == 0
+    again = sync_books(spark, files, store, entities).collect()
+    assert all(r.accepted == 0 and r.watermark_before == r.watermark_after for r in again)
