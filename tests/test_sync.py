@@ -104,3 +104,22 @@ def test_sync_of_every_master_then_replay(spark, scratch):
         assert merged.groupBy("company", "guid").count().filter("count > 1").count() == 0
     again = sync_books(spark, files, store, entities).collect()
     assert all(r.accepted == 0 and r.watermark_before == r.watermark_after for r in again)
+
+
+def test_full_refresh_reports_drift_removes_vanished_and_refuses_empty(spark, scratch):
+    from ledgerspark.plans.sync import full_refresh
+
+    from .books_builder import ledger, ledgers_df
+    stored = ledgers_df(spark, [ledger("a", "A", closing=1), ledger("b", "B", closing=2),
+                                ledger("c", "C", company="Other", closing=3)])
+    stored.write.parquet(f"{scratch}/seed/mst_ledger.parquet")
+    for name in ("mst_group", "mst_voucher_type", "mst_cost_center", "mst_stock_item", "trn_voucher"):
+        spark.range(0).write.parquet(f"{scratch}/seed/{name}.parquet")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(f"{scratch}/seed", 0)
+    # The source still has A (with a new balance) and a new D, but no longer B; it says nothing about "Other".
+    snapshot = ledgers_df(spark, [ledger("a", "A", alter_id=2, closing=5), ledger("d", "D", alter_id=3)])
+    got = {r.company: r for r in full_refresh(spark, snapshot, store).collect()}
+    assert (got["Co"].drifted, got["Co"].removed, got["Co"].stored_after, got["Co"].watermark_after) == (1, 1, 2, 3)
+    assert got["Other"].refused and got["Other"].removed == 0 and got["Other"].stored_after == 1
+    assert sorted(r.guid for r in store.table("mst_ledger").collect()) == ["a", "c", "d"]
