@@ -373,3 +373,129 @@ def statements(files, name_tag, amount_tag):
             if n:
                 rows.append((fid, company, i, n, dr, cr))
     return rows
+
+
+def tax_rate(s):
+    v = amount(s)
+    return v.quantize(Decimal("0.01")) if v != 0 else None
+
+
+def integer_or(s, default=0):
+    return int(str(s).strip()) if is_int(s) else default
+
+
+# Output columns of each master parser: (column, rule, tag, default).
+MASTER_FIELDS = {
+    "GROUP": [("parent", "text", "PARENT", None), ("primary_group", "text", "PRIMARYGROUP", None),
+              ("is_revenue", "bool", "ISREVENUE", None), ("affects_gross_profit", "bool", "AFFECTSGROSSPROFIT", None),
+              ("net_debit_credit", "text", "NETDEBITCREDIT", "Dr")],
+    "STOCKITEM": [("parent_group", "text", "PARENT", None), ("unit", "text", "BASEUNITS", None),
+                  ("gst_rate", "tax_rate", "GSTRATE", None), ("hsn_code", "text", "HSNCODE", None),
+                  ("opening_quantity", "zero", None, None), ("opening_rate", "zero", None, None),
+                  ("closing_quantity", "quantity", "CLOSINGBALANCE", None),
+                  ("closing_value", "amount", "CLOSINGVALUE", None)],
+    "VOUCHERTYPE": [("parent", "text", "PARENT", None)],
+    "UNIT": [("unit_type", "text", "UNITTYPE", "Simple"), ("base_units", "text", "BASEUNITS", None),
+             ("decimal_places", "int_or_zero", "DECIMALPLACES", None), ("symbol", "text", "SYMBOL", None)],
+    "STOCKGROUP": [("parent", "text", "PARENT", None), ("should_quantities_add", "bool", "SHOULDQUANTITIESADD", None)],
+    "COSTCENTRE": [("parent", "text", "PARENT", None), ("email", "text", "EMAIL", None),
+                   ("cost_centre_type", "text", "COSTCENTRETYPE", "Primary")],
+    "GODOWN": [("parent", "text", "PARENT", None)],
+}
+
+
+def masters(files, request):
+    rules = {"text": lambda v: v, "bool": boolean, "tax_rate": tax_rate, "quantity": quantity, "amount": amount,
+             "int_or_zero": integer_or, "zero": lambda v: Decimal("0").quantize(Q)}
+    out = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok":
+            continue
+        getters, _ = records(text, fmt, request)
+        for i, g in enumerate(getters, 1):
+            if g("ALTERID") is not None and not is_int(g("ALTERID")):
+                continue
+            row = [fid, i, company, g("GUID"), integer(g("ALTERID")), g("NAME")]
+            for _, rule, tag, default in MASTER_FIELDS[request]:
+                v = rules[rule](g(tag) if tag else None)
+                row.append(default if v is None and default is not None else v)
+            out.append(tuple(row))
+    return out
+
+
+def bills(files):
+    out = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok" or fmt != "xml":
+            continue
+        data = ET.fromstring(text).find("BODY/DATA")
+        for i, b in enumerate(data.findall("BILL") if data is not None else [], 1):
+            d = date(b.findtext("DATE"))
+            if d is None:
+                continue
+            out.append((fid, i, company, d, b.findtext("PARTYNAME") or "", (b.findtext("BILLNUMBER") or "").strip(),
+                        amount(b.findtext("BILLAMOUNT")), amount(b.findtext("OUTSTANDINGAMOUNT")),
+                        b.findtext("VOUCHERTYPENAME") or "Sales"))
+    return out
+
+
+def day_book(files):
+    out = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok":
+            continue
+        getters, _ = records(text, fmt, "VOUCHER")
+        for i, g in enumerate(getters, 1):
+            fields = [g("DATE"), g("VOUCHERTYPENAME"), g("VOUCHERNUMBER"), g("NARRATION"), g("GUID")]
+            if any(f is not None for f in fields):
+                out.append((fid, i, company, date(g("DATE")), g("VOUCHERTYPENAME"), g("VOUCHERNUMBER"),
+                            g("NARRATION"), g("GUID")))
+    return out
+
+
+def import_results(files):
+    out = []
+    for fid, company, fmt, body, enc in files:
+        text, status, reason = triage(body, enc)
+        if reason == "malformed" or text is None:
+            out.append((fid, company, 0, 0, 0, 0, None, [], False))
+            continue
+        if fmt == "xml":
+            root = ET.fromstring(text)
+            counts = [integer_or(root.findtext(f".//{t}")) for t in ("CREATED", "ALTERED", "DELETED", "ERRORS")]
+            st = root.findtext("HEADER/STATUS")
+            st = int(st.strip()) if is_int(st) else None
+            msgs = [e.text or "" for e in root.iter("LINEERROR")]
+        else:
+            doc = json.loads(text)
+            info = doc.get("cmp_info") or {}
+            counts = [integer_or(None if info.get(k) is None else str(info.get(k)))
+                      for k in ("created", "altered", "deleted", "errors")]
+            st = doc.get("status")
+            st = int(str(st).strip()) if st is not None and is_int(str(st)) else None
+            msgs = [str(doc["error"])] if "error" in doc else []
+        ok = status != "error" and (st is None or st >= 0) and counts[3] == 0 and not msgs
+        out.append((fid, company, *counts, st, msgs, ok))
+    return out
+
+
+def gstr2a(files):
+    rows = []
+    for fid, company, fmt, body, enc in files:
+        text, status, _ = triage(body, enc)
+        if status != "ok" or fmt != "xml":
+            continue
+        bno = 0
+        for kind, x in _walk(text):
+            if kind != "block":
+                continue
+            bno += 1
+            vals, txt = _block(x, INWARD, ("PARTYGSTIN", "PARTYNAME", "VOUCHERNUMBER", "SUPPLYTYPE", "DATE"))
+            if any(vals[k] != 0 for k in FIVE):
+                rows.append((fid, bno, company, (txt["PARTYGSTIN"] or "").strip(), (txt["PARTYNAME"] or "").strip(),
+                             (txt["VOUCHERNUMBER"] or "").strip(), date(txt["DATE"]), (txt["SUPPLYTYPE"] or "").strip(),
+                             *[vals[k] for k in ("taxable_value", "igst", "cgst", "sgst", "cess", "itc_available")]))
+    return rows

@@ -131,3 +131,42 @@ def test_landed_folder_reader_matches_the_table_reader(spark, scratch):
     led = landed.landed_ledgers_xml(spark, f"{scratch}/ledger/utf-8", company).select(*lcols).collect()
     table_rows = (masters.ingest_ledgers(files.filter("fmt = 'xml' AND encoding = 'utf-8'")).select(*lcols).collect())
     _same(table_rows, led)
+
+
+PARSERS = {"GROUP": masters.ingest_groups, "STOCKITEM": masters.ingest_stock_items,
+           "VOUCHERTYPE": masters.ingest_voucher_types, "UNIT": masters.ingest_units,
+           "STOCKGROUP": masters.ingest_stock_groups, "COSTCENTRE": masters.ingest_cost_centres,
+           "GODOWN": masters.ingest_godowns}
+
+
+@pytest.mark.parametrize("request_type", sorted(PARSERS))
+def test_master_parsers(landed, request_type):
+    files, table = landed
+    df = PARSERS[request_type](files)
+    columns = ["file_id", "record_no", "company", "guid", "alter_id", "name"] + [
+        c for c, *_ in B.MASTER_FIELDS[request_type]]
+    _same(B.masters(_files(table, request_type), request_type), df.select(*columns).collect())
+
+
+def test_outstanding_bills(reports_landed):
+    files, table = reports_landed
+    _same(B.bills(_files(table, "BILLS")), reports.ingest_outstanding_bills(files).collect())
+
+
+def test_day_book(landed):
+    files, table = landed
+    from ledgerspark.sources import vouchers as v
+    _same(B.day_book(_files(table, "DAYBOOK")), v.ingest_day_book(files).collect())
+
+
+def test_import_results(reports_landed):
+    files, table = reports_landed
+    got = [(r.file_id, r.company, r.created, r.altered, r.deleted, r.errors, r.status, tuple(r.messages), r.success)
+           for r in reports.ingest_import_results(files).collect()]
+    expected = [(*row[:7], tuple(row[7]), row[8]) for row in B.import_results(_files(table, "IMPORT RESULT"))]
+    _same(expected, got)
+
+
+def test_gstr2a(reports_landed):
+    files, table = reports_landed
+    _same(B.gstr2a(_files(table, "GSTR2A")), returns.ingest_gstr2a(files).collect())
