@@ -124,9 +124,11 @@ def write_report(df: DataFrame, path: str, fmt: str) -> int:
     if fmt == "csv":
         return export_csv(df, path)
     if fmt == "html":
-        header = "<table><thead><tr>" + "".join(f"<th>{c}</th>" for c in df.columns) + "</tr></thead>"
-        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{path}/_head")
+        # The document is _head, then the row files in any order, then _tail.
+        header = "<table><thead><tr>" + "".join(f"<th>{c}</th>" for c in df.columns) + "</tr></thead><tbody>"
+        for part, text in (("_head", header), ("_tail", "</tbody></table>")):
+            spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
+                f"{path}/{part}")
         html_rows(df).write.mode("errorifexists").text(f"{path}/rows")
         return spark.read.text(f"{path}/rows").count()
     raise ValueError(f"unknown report format {fmt!r}")

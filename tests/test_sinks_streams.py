@@ -99,3 +99,18 @@ def test_stream_with_a_new_checkpoint_still_merges_new_files(spark, scratch):
     merge_stream.continuous_sync(spark, f"{scratch}/l2", store, f"{scratch}/cp2").awaitTermination()
     got = sorted(map(tuple, store.table("trn_voucher").select("guid", "alter_id").collect()))
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_html_report_parts_make_one_table(spark, scratch):
+    import glob
+    import xml.etree.ElementTree as ET
+    # Made-up rows for the test, one with characters that need escaping.
+    df = spark.createDataFrame([("A & B", 1), ("<C>", 2)], "name string, n int")
+    assert export.write_report(df, f"{scratch}/r", "html") == 2
+
+    def read(part):
+        return "".join(open(f).read() for f in sorted(glob.glob(f"{scratch}/r/{part}/part-*")))
+
+    doc = ET.fromstring(read("_head") + read("rows") + read("_tail"))
+    cells = sorted(tuple(td.text for td in tr) for tr in doc.iter("tr") if tr.find("td") is not None)
+    assert cells == [("<C>", "2"), ("A & B", "1")]
