@@ -203,3 +203,34 @@ def test_validate_ledgers_trims_before_matching(spark):
     got = {r.draft_id: r.errors for r in validation.validate_ledgers(
         drafts, ledgers_df(spark, [ledger("l", "Cash")]), groups).collect()}
     assert got == {1: ["name_exists", "parent_unknown"], 2: ["name_blank"]}
+
+
+def test_increments_in_any_split_equal_one_load(spark):
+    import random
+    rnd = random.Random(11)
+    stored_rows = [voucher(f"g{i}", alter_id=rnd.randint(1, 5), total=rnd.randint(1, 9)) for i in range(12)]
+    feed_rows = [voucher(f"g{rnd.randint(0, 19)}", alter_id=rnd.randint(1, 9), total=rnd.randint(1, 9))
+                 for _ in range(60)]
+    # Rows with the same key and alter_id must carry the same content (they are one version).
+    seen = {}
+    feed_rows = [seen.setdefault((r[0], r[2]), r) for r in feed_rows]
+    stored = vouchers_df(spark, stored_rows)
+
+    def with_feed(rows):
+        return (vouchers_df(spark, rows).withColumn("source_file", F.lit("f"))
+                .withColumn("received_at", F.lit(dt.datetime(2026, 1, 1))))
+
+    def state(df):
+        return sorted(map(tuple, df.select("guid", "alter_id", "total_amount").collect()))
+
+    expected = {r[0]: (r[2], r[20]) for r in stored_rows}
+    for r in feed_rows:
+        if r[0] not in expected or r[2] >= expected[r[0]][0]:
+            expected[r[0]] = (r[2], r[20])
+    want = sorted((g, a, t) for g, (a, t) in expected.items())
+    assert state(merge.upsert_vouchers(stored, with_feed(feed_rows))) == want
+    cuts = sorted(rnd.sample(range(1, len(feed_rows)), 2))
+    current = stored
+    for part in (feed_rows[:cuts[0]], feed_rows[cuts[0]:cuts[1]], feed_rows[cuts[1]:]):
+        current = spark.createDataFrame(merge.upsert_vouchers(current, with_feed(part)).collect(), stored.schema)
+    assert state(current) == want
