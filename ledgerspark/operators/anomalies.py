@@ -24,7 +24,7 @@ def anomaly_high_value(vouchers: DataFrame, as_of, days: int = 30, multiplier=2)
     """
     win = recent(vouchers, as_of, days)
     stats = win.groupBy("company").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s"))
-    j = win.join(F.broadcast(stats), "company")
+    j = win.join(stats, "company")
     hot = F.col("total_amount") * F.col("n") > F.lit(multiplier) * F.col("s")
     mean = money(F.col("s") / F.col("n"))
     return j.filter(hot).select(*OUTPUT, mean.alias("mean_amount"))

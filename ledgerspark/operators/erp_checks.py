@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from ..functions.columns import latest_by_name, money
 from ..sources.reports import ingest_trial_balance_report
 from ..sources.returns import AMOUNT_COLUMNS, ingest_gstr1
+from ..sources.triage import is_ok, landed_files
 from .tax import gstr1_invoices
 
 
-def latest_file_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the latest landed file per company (then the greatest file id)."""
-    latest = (lines.groupBy("company")
-              .agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")))
-    return lines.join(F.broadcast(latest), ["company", "file_id"], "left_semi")
+def latest_files(files: DataFrame, request: str) -> DataFrame:
+    """The latest landed ok file of each company (then the greatest file id), whether it has lines or not."""
+    return (landed_files(files, request).filter(is_ok()).groupBy("company")
+            .agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")))
 
 
 def trial_balance_vs_erp(files: DataFrame, ledgers: DataFrame) -> DataFrame:
     """ERP trial balance lines (latest report per company) against stored closing balances."""
-    lines = latest_file_lines(ingest_trial_balance_report(files))
+    lines = ingest_trial_balance_report(files).join(latest_files(files, "TRIAL BALANCE"), ["company", "file_id"], "left_semi")
     erp = (lines.groupBy("company", "ledger_name")
            .agg(money(F.sum(F.col("closing_debit") - F.col("closing_credit"))).alias("erp_balance")))
     books = latest_by_name(ledgers).select("company", F.col("name").alias("ledger_name"),

@@ -26,12 +26,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def group_hierarchy(groups: DataFrame, max_rounds: int = 64) -> DataFrame:
+def group_hierarchy(groups: DataFrame) -> DataFrame:
     """One row per group: root name, depth, and broken or cyclic flags.
 
     Parents resolve by exact name within the company; duplicate names pick the
-    highest alter_id, then the greatest guid.  ``max_rounds`` bounds the
-    pointer-jumping loop (2**64 steps), far beyond any real chain.
+    highest alter_id, then the greatest guid.
     """
     nodes = groups.select("company", "guid", "name", "parent")
     parents = latest_by_name(groups.select("company", "guid", "name", "alter_id")).select(
@@ -53,7 +52,7 @@ def group_hierarchy(groups: DataFrame, max_rounds: int = 64) -> DataFrame:
                      .when(F.col("parent_guid").isNull(), F.lit(0))
                      .otherwise(F.lit(1)).cast("long").alias("dist")))
     state = _cut(start)
-    for _ in range(max_rounds):
+    while True:
         is_open = (F.col("kind") == "open") & (F.col("dist") <= F.col("n_groups"))
         if state.filter(is_open).limit(1).count() == 0:
             break

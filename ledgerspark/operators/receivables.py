@@ -94,7 +94,7 @@ def overdue_receivables_report(vouchers: DataFrame, as_of, min_days: int = 30) -
     """
     rows = receivables(vouchers, as_of, min_days=min_days)
     totals = rows.groupBy("company").agg(sum_money("outstanding").alias("grand_total"))
-    return (rows.join(F.broadcast(totals), "company")
+    return (rows.join(totals, "company")
             .select("company", "guid", "party", "voucher_number", "date", "outstanding",
                     "overdue_days", "grand_total"))
 

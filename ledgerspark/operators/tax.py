@@ -163,19 +163,20 @@ def _outward(vouchers: DataFrame, start, end) -> DataFrame:
 
 
 def einvoice_summary(vouchers: DataFrame, start, end) -> DataFrame:
-    """Per company: live Sales and Credit Notes, how many flagged as e-invoices, the rest."""
-    agg = _outward(vouchers, start, end).groupBy("company").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_einvoice")).alias("einvoiced"))
+    """Per company with any voucher: live Sales and Credit Notes, how many flagged as e-invoices, the rest."""
+    outward = F.coalesce(live() & F.col("voucher_type").isin(*OUTWARD_TYPES) & in_period("date", start, end), F.lit(False))
+    agg = vouchers.groupBy("company").agg(F.count_if(outward).alias("total"),
+                                          F.count_if(outward & F.col("is_einvoice")).alias("einvoiced"))
     return agg.select("company", "total", "einvoiced", (F.col("total") - F.col("einvoiced")).alias("pending"))
 
 
 EINVOICE_SUMMARY_SQL = """
-SELECT company, count(*) AS total, count(*) FILTER (WHERE is_einvoice) AS einvoiced,
-       count(*) - count(*) FILTER (WHERE is_einvoice) AS pending
-FROM trn_voucher
-WHERE NOT is_cancelled AND NOT is_void AND voucher_type IN ('Sales', 'Credit Note')
-  AND date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
+WITH v AS (SELECT company, is_einvoice, NOT is_cancelled AND NOT is_void AND voucher_type IN ('Sales', 'Credit Note')
+             AND date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31' AS outward
+           FROM trn_voucher)
+SELECT company, count(*) FILTER (WHERE outward) AS total, count(*) FILTER (WHERE outward AND is_einvoice) AS einvoiced,
+       count(*) FILTER (WHERE outward AND NOT is_einvoice) AS pending
+FROM v
 GROUP BY company
 """
 
@@ -197,7 +198,7 @@ WHERE NOT is_cancelled AND NOT is_void AND voucher_type IN ('Sales', 'Credit Not
 
 
 def _eway(vouchers: DataFrame, start, end) -> DataFrame:
-    return vouchers.filter(live() & in_period("date", start, end) & ~blank("eway_bill_number"))
+    return vouchers.filter(live() & in_period("date", start, end) & (F.col("eway_bill_number") != ""))
 
 
 def eway_bill_summary(vouchers: DataFrame, start, end, as_of) -> DataFrame:
@@ -221,7 +222,7 @@ e AS (SELECT company, count(*) AS total,
         count(*) FILTER (WHERE eway_valid_till < DATE '2026-03-31') AS expired
       FROM trn_voucher
       WHERE NOT is_cancelled AND NOT is_void AND date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
-        AND eway_bill_number IS NOT NULL AND regexp_matches(eway_bill_number, '\\S')
+        AND eway_bill_number <> ''
       GROUP BY company)
 SELECT c.company, coalesce(total, 0) AS total, coalesce(active, 0) AS active,
        coalesce(expired, 0) AS expired
@@ -242,7 +243,7 @@ EWAY_BILLS_EXPIRING_SQL = """
 SELECT company, guid, voucher_number, date, party_ledger, eway_bill_number, eway_valid_till, vehicle_number
 FROM trn_voucher
 WHERE NOT is_cancelled AND NOT is_void AND date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
-  AND eway_bill_number IS NOT NULL AND regexp_matches(eway_bill_number, '\\S')
+  AND eway_bill_number <> ''
   AND eway_valid_till BETWEEN DATE '2026-03-20' AND DATE '2026-03-21'
 """
 

@@ -48,7 +48,7 @@ def validate_vouchers(drafts: DataFrame, voucher_types: DataFrame, ledgers: Data
                 .select("draft_id", blank("lname").alias("is_blank"),
                         (~blank("lname") & F.col("known").isNull()).alias("is_unknown"),
                         valid_amt.alias("amount_ok"),
-                        F.when(valid_amt, amt.try_cast("decimal(38,8)")).alias("amount")))
+                        F.when(valid_amt, amt.try_cast("decimal(38,18)")).alias("amount")))
     folded = per_line.groupBy("draft_id").agg(
         F.bool_or("is_blank").alias("any_blank"), F.bool_or("is_unknown").alias("any_unknown"),
         F.bool_or(~F.col("amount_ok")).alias("any_bad_amount"), F.sum("amount").alias("total"))

@@ -148,7 +148,7 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, limit: in
     """
     cap = max(1, min(int(limit), MAX_ROWS))
     text = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({text}) AS adhoc LIMIT {cap}", args=args or None)
+    return spark.sql(f"SELECT * FROM ({text}\n) AS adhoc LIMIT {cap}", args=args or None)
 
 
 SCOPE_COMPANY_SQL = """

@@ -230,7 +230,9 @@ def prepare_import(books: Books, kind: str, fmt: str, path: str, dups: str = "@@
                 else _envelope_json(import_id, F.col("company"), body))
     envelopes = groups.select("company", "batch", "drafts", envelope.alias("value"))
     envelopes.select("company", "batch", "value").write.mode("errorifexists").partitionBy("company", "batch").text(path)
-    written = books.spark.read.text(path)
+    # The declared types keep a company such as 007 as text; each file is one envelope, line breaks included.
+    written = (books.spark.read.schema("value string, company string, batch long").option("wholetext", True).text(path)
+               .withColumn("value", F.regexp_replace("value", r"\n\z", "")))
     audit = rows.select(
         F.lit(run_at).cast("timestamp_ntz").alias("event_at"), F.lit("system").alias("user"),
         F.lit(kind).alias("entity_type"),

@@ -49,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written table versions.
 
     It is read from ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run or a test) a fresh folder is made and registered.
+    none, a local run or a test gets a fresh folder, and a cluster an error.
     The same folder is registered as the context's checkpoint directory, so
     ``DataFrame.checkpoint`` writes there too.
     """
@@ -62,6 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
+    if sc is None or not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerspark-")
     if sc is not None:
         sc.setCheckpointDir(local)

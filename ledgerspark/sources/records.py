@@ -1,8 +1,9 @@
 """Records out of landed export documents, as rows of raw text.
 
-An XML export is the ERP's envelope ``ENVELOPE/BODY/DATA/TALLYMESSAGE/<ENTITY>``;
-a JSON export has lower-case keys, an optional ``data`` wrapper, and may
-carry a single object where a list is expected.  Both are parsed with Spark's
+An XML export holds its records as ``<ENTITY>`` elements, one or more in a
+message, in envelopes of several kinds, so they are found at any depth; a JSON
+export has lower-case keys, an optional ``data`` wrapper, and may carry a single
+object where a list is expected.  Both are parsed with Spark's
 own parsers and a declared all-string schema (never inferred, so ``007``
 stays ``007``): ``from_xml`` for XML and ``try_parse_json`` with
 ``try_variant_get`` for JSON, which keeps numbers exact.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .fields import text
-from .triage import CORRUPT, XML_OPTIONS, is_ok
+from .triage import XML_OPTIONS, is_ok
 
 S = T.StringType()
 
@@ -35,22 +36,17 @@ def xml_struct(tags, attributes: bool = True, nested: dict | None = None) -> T.S
     return T.StructType(fields)
 
 
-def envelope_schema(entity: str, record: T.StructType) -> T.StructType:
-    message = T.StructType([T.StructField(entity, record)])
-    data = T.StructType([T.StructField("TALLYMESSAGE", T.ArrayType(message))])
-    body = T.StructType([T.StructField("DATA", data)])
-    return T.StructType([T.StructField("BODY", body), T.StructField(CORRUPT, S)])
+def xml_elements(entity: str) -> Column:
+    """The source text of all elements of one name in column ``text``, in document order."""
+    pattern = rf"(?s)<{entity}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{entity}\s*>)"
+    return F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0))
 
 
 def xml_records(files: DataFrame, entity: str, record: T.StructType, keep=()) -> DataFrame:
     """Explode ``<ENTITY>`` records of XML files; columns: keep..., record_no, r (struct)."""
-    doc = F.from_xml(F.col("text"), envelope_schema(entity, record), XML_OPTIONS)
-    recs = F.filter(F.transform(doc["BODY"]["DATA"]["TALLYMESSAGE"], lambda m: m[entity]),
-                    lambda r: r.isNotNull())
-    recs = F.when(is_ok(), recs)
-    return (files.select(*keep, F.posexplode_outer(F.coalesce(recs, F.array())).alias("pos", "r"))
-            .filter(F.col("r").isNotNull())
-            .select(*keep, (F.col("pos") + 1).cast("int").alias("record_no"), "r"))
+    return (files.select(*keep, F.posexplode(F.when(is_ok(), xml_elements(entity))).alias("pos", "element"))
+            .select(*keep, (F.col("pos") + 1).cast("int").alias("record_no"),
+                    F.from_xml(F.col("element"), record, XML_OPTIONS).alias("r")))
 
 
 def vlist(v: Column, path: str) -> Column:
@@ -63,9 +59,9 @@ def vlist(v: Column, path: str) -> Column:
 def json_message_records(files: DataFrame, entity: str, keep=()) -> DataFrame:
     """Explode ``tallymessage[].<entity>`` objects of JSON files; columns: keep..., record_no, v."""
     doc = F.try_parse_json(F.col("text"))
-    msgs = F.concat(vlist(doc, "$.data.tallymessage"), vlist(doc, "$.tallymessage"))
-    recs = F.filter(F.transform(msgs, lambda m: F.try_variant_get(m, f"$.{entity}", "variant")),
-                    lambda r: r.isNotNull())
+    msgs = F.concat(*[vlist(doc, f"$.{path}") for path in ("data.tallymessage", "tallymessage", "data.collection",
+                                                           "collection")])
+    recs = F.flatten(F.transform(msgs, lambda m: vlist(m, f"$.{entity}")))
     recs = F.when(is_ok(), recs)
     return (files.select(*keep, F.posexplode_outer(F.coalesce(recs, F.array())).alias("pos", "v"))
             .filter(F.col("v").isNotNull())

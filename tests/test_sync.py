@@ -114,7 +114,7 @@ def test_full_refresh_reports_drift_removes_vanished_and_refuses_empty(spark, sc
                                 ledger("c", "C", company="Other", closing=3)])
     stored.write.parquet(f"{scratch}/seed/mst_ledger.parquet")
     for name in ("mst_group", "mst_voucher_type", "mst_cost_center", "mst_stock_item", "trn_voucher"):
-        spark.range(0).write.parquet(f"{scratch}/seed/{name}.parquet")
+        spark.createDataFrame([], "company string, guid string, alter_id long, synced_at timestamp_ntz").write.parquet(f"{scratch}/seed/{name}.parquet")
     store = Store(spark, f"{scratch}/store")
     store.adopt(f"{scratch}/seed", 0)
     # The source still has A (with a new balance) and a new D, but no longer B; it says nothing about "Other".
@@ -123,3 +123,14 @@ def test_full_refresh_reports_drift_removes_vanished_and_refuses_empty(spark, sc
     assert (got["Co"].drifted, got["Co"].removed, got["Co"].stored_after, got["Co"].watermark_after) == (1, 1, 2, 3)
     assert got["Other"].refused and got["Other"].removed == 0 and got["Other"].stored_after == 1
     assert sorted(r.guid for r in store.table("mst_ledger").collect()) == ["a", "c", "d"]
+
+
+def test_loading_the_same_files_again_changes_nothing(spark, small_books_dir, scratch):
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(small_books_dir)
+    files = spark.read.parquet(f"{small_books_dir}/export_files.parquet")
+    sync_books(spark, files, store, ("ledger",))
+    version, errors = store.current(), store.errors().count()
+    assert {r.entity for r in store.table("sync_state").collect()} >= {"ledger", "voucher"}
+    sync_books(spark, files, store, ("ledger",))
+    assert (store.current(), store.errors().count()) == (version, errors)
