@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from .tables import map_batches, save, with_fields
 
 SPACE = "▁"
-CACHED = 600_000
+CACHED = 400_000
 WORD_START = re.compile(r"(?<=[^ ]) ")
 FREE_PLACE = re.compile(f"[^{SPACE}]{SPACE}")
 
@@ -51,8 +51,8 @@ class PieceCoder:
         self.score = {name: self.library.get_score(k) for name, k in self.rank.items()}
         self.byte_ids = {int(name[3:5], 16): k for k, name in enumerate(names) if self.library.is_byte(k)}
         self.longest = max(map(len, self.rank), default=1)
-        self.bytes_of = [name.replace(SPACE, " ").encode() if plain[k] else bytes([int(name[3:5], 16)])
-                         if self.library.is_byte(k) else b"" for k, name in enumerate(names)]
+        self.bytes_of = np.array([name.replace(SPACE, " ").encode() if plain[k] else bytes([int(name[3:5], 16)])
+                                  if self.library.is_byte(k) else b"" for k, name in enumerate(names)], dtype=object)
         self.known: dict[str, bytes] = {}
         self.compatible = lru_cache(1 << 18)(lambda a, b: self._merge(a + b) == [a, b])
 
@@ -76,14 +76,14 @@ class PieceCoder:
             if len(self.known) > CACHED:
                 self.known.clear()
             new = list(set(words).difference(self.known))
-            self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, self.library.encode(new)))
+            self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, self.library.encode(new, num_threads=1)))
             # A space at the end of the text is a word of its own, which the library takes for nothing.
             self.known[""] = self.ids([SPACE])
             return b"".join(map(self.known.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(self.bytes_of[ids].tolist()).decode("utf-8", "replace")[1:]
 
     def ids(self, pieces: list[str]) -> bytes:
         """Ids of pieces; a character that the model lacks becomes its bytes."""
@@ -300,7 +300,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder.of(model.value)
         for batch in batches:
-            texts = [None if ids is None else coder.decode(ids) for ids in batch.column(1).to_pylist()]
+            texts = [coder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     return rows.transform(map_batches, run, with_fields(rows, text="string"))
