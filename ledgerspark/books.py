@@ -15,10 +15,11 @@ STORE_TABLES = (
     "mst_stock_item", "trn_voucher",
 )
 FEED_TABLES = ("voucher_changes", "ledger_changes")
+SETTLEMENT_TABLES = ("trn_settlement",)
 INPUT_TABLES = (
     "supplier_claims", "draft_vouchers", "draft_ledgers", "export_files",
 )
-ALL_TABLES = STORE_TABLES + FEED_TABLES + INPUT_TABLES
+ALL_TABLES = STORE_TABLES + FEED_TABLES + SETTLEMENT_TABLES + INPUT_TABLES
 
 
 def table_path(books_dir: str, name: str) -> str:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from .books import Books
 from .books import scope_company as scope
 from .operators import (
-    anomalies, einvoice, entries, erp_checks, finance, hierarchy, inventory, itc, payloads, quality, receivables,
-    sales, search, tax, validation, views,
+    anomalies, edit_log, einvoice, entries, erp_checks, finance, general_ledger as accounts, hierarchy, inventory, itc,
+    payloads, quality, receivables, sales, search, tax, validation, views,
 )
 from .plans import export, merge
 from .plans.store import Store
 from .plans.sync import newest_errors, voucher_errors
 from .plans.sync import sync_books as run_sync
+from .plans.sync import sync_masters as run_master_sync
 from .session import fresh_path
 from .sources import masters, reports, returns, triage, vouchers
 
@@ -94,6 +95,18 @@ def monthly_ledger_movement(spark: SparkSession, books_dir: str) -> DataFrame:
     return finance.monthly_ledger_movement(_books(spark, books_dir).trn_voucher)
 
 
+def cash_flow_by_month(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Monthly inflow and outflow of the cash and bank ledgers."""
+    b = _books(spark, books_dir)
+    return finance.cash_flow_by_month(b.trn_voucher, b.mst_ledger)
+
+
+def general_ledger(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Every ledger's account for the year, with the balance after each posting."""
+    b = _books(spark, books_dir)
+    return accounts.general_ledger(b.trn_voucher, b.mst_ledger, FY_START, FY_END)
+
+
 def group_hierarchy(spark: SparkSession, books_dir: str) -> DataFrame:
     """Every account group resolved to its top-level group."""
     return hierarchy.group_hierarchy(_books(spark, books_dir).mst_group)
@@ -117,6 +130,12 @@ def payables_report(spark: SparkSession, books_dir: str) -> DataFrame:
     return receivables.payables(_books(spark, books_dir).trn_voucher, AS_OF, overdue_only=True)
 
 
+def bill_settlement(spark: SparkSession, books_dir: str) -> DataFrame:
+    """What is open on each bill after the receipts and payments that name it."""
+    b = _books(spark, books_dir)
+    return receivables.bill_settlement(b.trn_voucher, b.trn_settlement, AS_OF)
+
+
 def party_outstanding(spark: SparkSession, books_dir: str) -> DataFrame:
     """Receivable, payable and net position per party."""
     return receivables.party_outstanding(_books(spark, books_dir).trn_voucher, AS_OF)
@@ -214,6 +233,12 @@ def gstr1_sections(spark: SparkSession, books_dir: str) -> DataFrame:
     return tax.gstr1_sections(_books(spark, books_dir).trn_voucher, FY_START, FY_END)
 
 
+def hsn_summary(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Outward supplies of the year by HSN code and unit."""
+    b = _books(spark, books_dir)
+    return tax.hsn_summary(b.trn_voucher, b.mst_stock_item, FY_START, FY_END)
+
+
 def einvoice_summary(spark: SparkSession, books_dir: str) -> DataFrame:
     """E-invoiced and pending sales and credit notes per company."""
     return tax.einvoice_summary(_books(spark, books_dir).trn_voucher, FY_START, FY_END)
@@ -348,6 +373,12 @@ def advance_watermark(spark: SparkSession, books_dir: str) -> DataFrame:
     return merge.advance_watermark(b.trn_voucher, b.voucher_changes)
 
 
+def voucher_edit_log(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Which columns each new version of a voucher changed, with old and new value."""
+    b = _books(spark, books_dir)
+    return edit_log.voucher_edit_log(b.trn_voucher, b.voucher_changes)
+
+
 def classify_changes(spark: SparkSession, books_dir: str) -> DataFrame:
     """Every landed voucher change labelled insert, update, unchanged or stale."""
     b = _books(spark, books_dir)
@@ -590,6 +621,13 @@ def sync_books(spark: SparkSession, books_dir: str) -> DataFrame:
     return run_sync(spark, files, store)
 
 
+def sync_masters(spark: SparkSession, books_dir: str) -> DataFrame:
+    """All eight kinds of masters after loading every landed master file into a new store."""
+    store = Store(spark, fresh_path(spark, "store"))
+    store.adopt(books_dir)
+    return run_master_sync(spark, _files(spark, books_dir), store)
+
+
 def sync_errors(spark: SparkSession, books_dir: str) -> DataFrame:
     """Quarantine of voucher records that fail to parse, appended to an errors table; newest 100."""
     path = fresh_path(spark, "sync_errors")

@@ -51,7 +51,7 @@ def gstr1_books_vs_erp(files: DataFrame, vouchers: DataFrame, tolerance=1) -> Da
     erp = (blocks.groupBy("company", "invoice_number")
            .agg(F.max_by(F.struct(*AMOUNT_COLUMNS), F.struct("landed_at", "file_id", "block_no")).alias("e"))
            .select("company", "invoice_number", *[F.col("e." + c).alias("erp_" + c) for c in AMOUNT_COLUMNS]))
-    inv = gstr1_invoices(vouchers, None, None).join(vouchers.select("guid", "alter_id"), "guid")
+    inv = gstr1_invoices(vouchers, keep=("alter_id",))
     books = (inv.groupBy("company", F.col("voucher_number").alias("invoice_number"))
              .agg(F.max_by(F.struct("guid", *AMOUNT_COLUMNS), F.struct("alter_id", "guid")).alias("b"))
              .select("company", "invoice_number", F.col("b.guid").alias("guid"),

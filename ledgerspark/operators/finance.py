@@ -314,3 +314,36 @@ LEDGER_LOOKUP_SQL = """
 SELECT * FROM mst_ledger
 WHERE name IN ('Cash', 'HDFC Bank Current A/c', 'Counter Sales - Walk-in', 'Sales - Local', 'No Such Ledger')
 """
+
+
+def cash_flow_by_month(vouchers: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """Money into and out of the cash and bank ledgers, per company and month.
+
+    Only ledgers directly under Cash-in-Hand or Bank Accounts count; a transfer
+    between two of them is an outflow and an inflow.  Postings are summed per
+    ledger and month before they meet the master, so busy ledgers collapse
+    map-side.
+    """
+    lines = postings(vouchers.filter(live()), F.trunc("date", "month").alias("month"))
+    sums = (lines.groupBy("company", F.col("ledger_name").alias("name"), "month")
+            .agg(sum_if(F.col("amount") > 0, "amount").alias("inflow"),
+                 sum_if(F.col("amount") < 0, "amount").alias("negative")))
+    money_ledgers = (latest_by_name(ledgers).filter(F.col("parent_group").isin("Cash-in-Hand", "Bank Accounts"))
+                     .select("company", "name"))
+    flows = sums.join(money_ledgers, ["company", "name"], "left_semi").groupBy("company", "month").agg(
+        sum_money("inflow").alias("inflow"), money(-F.sum("negative")).alias("outflow"))
+    return flows.select("*", money(F.col("inflow") - F.col("outflow")).alias("net"))
+
+
+CASH_FLOW_BY_MONTH_SQL = """
+WITH pick AS (
+  SELECT company, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY company, name ORDER BY alter_id DESC, guid DESC) rn FROM mst_ledger)
+  WHERE rn = 1 AND parent_group IN ('Cash-in-Hand', 'Bank Accounts')),
+l AS (SELECT company, CAST(date_trunc('month', date) AS DATE) AS month, e.ledger_name AS name,
+             coalesce(e.amount, 0) AS amount
+      FROM (SELECT company, date, unnest(ledger_entries) AS e FROM trn_voucher WHERE NOT is_cancelled AND NOT is_void))
+SELECT company, month, CAST(sum(greatest(amount, 0)) AS DECIMAL(18,4)) AS inflow,
+       CAST(sum(greatest(-amount, 0)) AS DECIMAL(18,4)) AS outflow, CAST(sum(amount) AS DECIMAL(18,4)) AS net
+FROM l JOIN pick USING (company, name) GROUP BY company, month
+"""

@@ -197,3 +197,46 @@ SELECT c.company,
 FROM c LEFT JOIN t USING (company) LEFT JOIN b USING (company)
 LEFT JOIN o USING (company) LEFT JOIN l USING (company)
 """
+
+
+def bill_settlement(vouchers: DataFrame, settlements: DataFrame, as_of) -> DataFrame:
+    """What is open on each bill after the receipts and payments that name it.
+
+    A bill is a 'New Ref' allocation of a ledger; 'Agst Ref' allocations of the
+    same ledger and bill name settle it, whichever table holds them and whether
+    they come before or after it.  Paid bills are listed too.  Positive amounts
+    are receivable, negative ones payable.  One aggregation finds both sides, so
+    a bill with very many instalments collapses map-side.
+    """
+    columns = ("company", "date", "is_cancelled", "is_void", "bill_allocations")
+    rows = vouchers.select(*columns).unionByName(settlements.select(*columns))
+    lines = (rows.filter(live() & (F.col("date") <= as_date(as_of)))
+             .select("company", "date", F.explode("bill_allocations").alias("a")).select("company", "date", "a.*")
+             .filter("ledger_name is not null and bill_name is not null"))
+    opens, pays = F.col("bill_type") == "New Ref", F.col("bill_type") == "Agst Ref"
+    bills = (lines.filter(opens | pays).groupBy("company", "ledger_name", "bill_name")
+             .agg(F.min(F.when(opens, F.col("date"))).alias("bill_date"), sum_if(opens, "amount").alias("billed"),
+                  money(-sum_if(pays, "amount")).alias("settled"), F.count_if(pays).alias("settlements"))
+             .filter("bill_date is not null"))
+    return bills.select("company", "ledger_name", "bill_name", "bill_date", "billed", "settled",
+                        money(F.col("billed") - F.col("settled")).alias("outstanding"), "settlements")
+
+
+BILL_SETTLEMENT_SQL = """
+WITH a AS (
+  SELECT company, date, unnest(bill_allocations) AS b FROM trn_voucher
+  WHERE NOT is_cancelled AND NOT is_void AND date <= DATE '2026-03-31'
+  UNION ALL
+  SELECT company, date, unnest(bill_allocations) AS b FROM trn_settlement
+  WHERE NOT is_cancelled AND NOT is_void AND date <= DATE '2026-03-31'),
+n AS (SELECT company, b.ledger_name AS ledger_name, b.bill_name AS bill_name, min(date) AS bill_date,
+             sum(coalesce(b.amount, 0)) AS billed
+      FROM a WHERE b.bill_type = 'New Ref' AND b.ledger_name IS NOT NULL AND b.bill_name IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT company, b.ledger_name AS ledger_name, b.bill_name AS bill_name, -sum(coalesce(b.amount, 0)) AS settled,
+             count(*) AS settlements
+      FROM a WHERE b.bill_type = 'Agst Ref' GROUP BY 1, 2, 3)
+SELECT company, ledger_name, bill_name, bill_date, CAST(billed AS DECIMAL(18,4)) AS billed,
+       CAST(coalesce(settled, 0) AS DECIMAL(18,4)) AS settled,
+       CAST(billed - coalesce(settled, 0) AS DECIMAL(18,4)) AS outstanding, coalesce(settlements, 0) AS settlements
+FROM n LEFT JOIN s USING (company, ledger_name, bill_name)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import zero, as_date, blank, in_period, live, money, sum_money
+from ..functions.columns import zero, as_date, blank, in_period, live, money, nz, sum_money
 
 HEADS = ("CGST", "SGST", "IGST")
 OUTWARD_TYPES = ("Sales", "Credit Note")
@@ -88,13 +88,15 @@ def _gstr1_head(name: Column) -> Column:
             .otherwise("taxable_value"))
 
 
-def gstr1_invoices(vouchers: DataFrame, start=None, end=None, include_party_line: bool = False) -> DataFrame:
+def gstr1_invoices(vouchers: DataFrame, start=None, end=None, include_party_line: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Outward register: each live Sales or Credit Note with taxable value and tax per head.
 
     The party's own posting is skipped (``include_party_line=True`` counts it
     as taxable).  Each other posting adds its absolute amount to the first
     head named in its upper-cased ledger name (CGST, SGST, IGST, then CESS as
     a whole word), else to the taxable value.  Credit notes count positive.
+    ``keep`` names further voucher columns to carry along.
     """
     v = vouchers.filter(live() & F.col("voucher_type").isin(*OUTWARD_TYPES)
                         & in_period("date", start, end) & (F.size("ledger_entries") > 0))
@@ -109,7 +111,7 @@ def gstr1_invoices(vouchers: DataFrame, start=None, end=None, include_party_line
     invoice_value = money(parts["taxable_value"] + parts["cgst"] + parts["sgst"] + parts["igst"] + parts["cess"])
     return v.select("company", "guid", "voucher_type", "voucher_number", "date", "party_ledger",
                     "party_gstin", *[c.alias(k) for k, c in parts.items()],
-                    invoice_value.alias("invoice_value"))
+                    invoice_value.alias("invoice_value"), *keep)
 
 
 _GSTR1_LINES = """
@@ -265,3 +267,48 @@ WHERE NOT is_cancelled AND NOT is_void AND voucher_type = 'Sales'
 
 def month_start(as_of) -> Column:
     return F.trunc(as_date(as_of), "month")
+
+
+def hsn_summary(vouchers: DataFrame, items: DataFrame, start=None, end=None) -> DataFrame:
+    """Outward supplies by HSN code and unit: quantity, taxable value and tax per head.
+
+    The stock lines of the outward register's vouchers are counted; each voucher's
+    tax is shared among its lines in proportion to their amounts, and left out if
+    all of them are 0.  Code and unit come from the stock item of the line's name:
+    of several, the one with a code, then the newest.
+    """
+    heads = ("cgst", "sgst", "igst", "cess")
+    picked = F.max_by(F.struct("hsn_code", "unit"), F.struct(F.coalesce(F.col("hsn_code") != "", F.lit(False)), "alter_id", "guid"))
+    codes = (items.groupBy("company", F.col("name").alias("stock_item_name")).agg(picked.alias("item"))
+             .select("company", "stock_item_name", "item.*"))
+    invoices = gstr1_invoices(vouchers, start, end, keep=("inventory_entries",))
+    total = array_sum(F.col("inventory_entries"), lambda e: F.abs(e["amount"])).cast("double")
+    lines = (invoices.select("company", "guid", *heads, total.alias("total"), F.explode("inventory_entries").alias("e"))
+             .select("company", "guid", *heads, "total", "e.stock_item_name", F.abs(nz("e.quantity")).alias("quantity"),
+                     F.abs(nz("e.amount")).alias("amount")))
+    share = F.when(F.col("total") > 0, F.col("amount").cast("double") / F.col("total")).otherwise(0.0)
+    return (lines.withColumn("share", share).join(codes, ["company", "stock_item_name"], "left")
+            .groupBy("company", F.coalesce("hsn_code", F.lit("")).alias("hsn_code"), F.coalesce("unit", F.lit("")).alias("unit"))
+            .agg(F.countDistinct("guid").alias("vouchers"), sum_money("quantity").alias("quantity"),
+                 sum_money("amount").alias("taxable_value"),
+                 *[F.sum(F.col(head).cast("double") * F.col("share")).alias(head) for head in heads]))
+
+
+HSN_SUMMARY_SQL = GSTR1_INVOICES_SQL.replace("SELECT *, CAST(taxable_value", ", reg AS (SELECT *, CAST(taxable_value") + """),
+item AS (
+  SELECT company, name, coalesce(hsn_code, '') AS hsn_code, coalesce(unit, '') AS unit FROM (
+    SELECT *, row_number() OVER (PARTITION BY company, name ORDER BY coalesce(hsn_code, '') <> '' DESC,
+                                 alter_id DESC, guid DESC) rn FROM mst_stock_item) WHERE rn = 1),
+line AS (
+  SELECT r.company, r.guid, r.cgst, r.sgst, r.igst, r.cess, e.stock_item_name AS name, abs(coalesce(e.quantity, 0)) AS q,
+         abs(coalesce(e.amount, 0)) AS a
+  FROM reg r JOIN (SELECT company, guid, unnest(inventory_entries) AS e FROM trn_voucher) v USING (company, guid)),
+whole AS (SELECT company, guid, CAST(sum(a) AS DOUBLE) AS total FROM line GROUP BY 1, 2)
+SELECT company, coalesce(hsn_code, '') AS hsn_code, coalesce(unit, '') AS unit, count(DISTINCT guid) AS vouchers,
+       CAST(sum(q) AS DECIMAL(18,4)) AS quantity, CAST(sum(a) AS DECIMAL(18,4)) AS taxable_value,
+       coalesce(sum(CAST(cgst AS DOUBLE) * a / nullif(total, 0)), 0) AS cgst,
+       coalesce(sum(CAST(sgst AS DOUBLE) * a / nullif(total, 0)), 0) AS sgst,
+       coalesce(sum(CAST(igst AS DOUBLE) * a / nullif(total, 0)), 0) AS igst,
+       coalesce(sum(CAST(cess AS DOUBLE) * a / nullif(total, 0)), 0) AS cess
+FROM line JOIN whole USING (company, guid) LEFT JOIN item USING (company, name) GROUP BY 1, 2, 3
+"""

@@ -88,14 +88,13 @@ def _tokens(files: DataFrame) -> DataFrame:
 
 def _json_sections(files: DataFrame) -> DataFrame:
     """(section_no, section, blocks) of ok JSON returns, keys of ``data`` in document order."""
-    data = F.from_json(F.get_json_object(F.col("text"), "$.data"), "map<string,string>")
-    entries = F.when(is_ok(), F.map_entries(data))
+    # A variant keeps the digits of numbers but not the order of keys, which the key list has.
+    keys = F.when(is_ok(), F.json_object_keys(F.get_json_object(F.col("text"), "$.data")))
     rows = (files.filter(F.col("fmt") == "json")
-            .select("file_id", "company", "landed_at", F.posexplode_outer(F.coalesce(entries, F.array())).alias("pos", "e"))
-            .filter(F.col("e").isNotNull()))
-    blocks = vlist(F.try_parse_json(F.col("e.value")), "$")
+            .select("file_id", "company", "landed_at", F.try_parse_json("text").alias("doc"), F.posexplode(keys).alias("pos", "key")))
+    blocks = vlist(F.element_at(F.try_variant_get("doc", "$.data", "map<string,variant>"), F.col("key")), "$")
     return rows.select("file_id", "company", "landed_at", (F.col("pos") + 1).cast("int").alias("section_no"),
-                       F.col("e.key").alias("section"), blocks.alias("blocks"))
+                       F.col("key").alias("section"), blocks.alias("blocks"))
 
 
 def _json_amounts(b: Column) -> dict[str, Column]:

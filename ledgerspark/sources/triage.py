@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 _PROBE_SCHEMA = f"struct<HEADER: struct<STATUS: string>, {CORRUPT}: string>"
 XML_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
-REASONS = ("exception", "line_error", "status_error", "malformed", "status_zero")
+REASONS = ("exception", "status_error", "line_error", "malformed", "status_zero")
 
 
 def decoded_text(body: Column, encoding: Column) -> Column:
@@ -35,6 +35,23 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def has_one_root(xml: Column) -> Column:
+    """Whether nothing but comments and instructions follows the first root element."""
+    root = F.regexp_extract(xml, r"(?s)^(?:<[?!].*?>\s*)*<([^\s/>]+)", 1)
+    name = F.concat(F.lit(r"\Q"), root, F.lit(r"\E"))
+    tags = F.regexp_extract_all(xml, F.concat(F.lit("</?"), name, F.lit(r"(?:\s[^>]*)?>")), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+
+    def step(seen: Column, tag: Column) -> Column:
+        closing, alone = tag.startswith("</"), tag.endswith("/>")
+        opened = F.when(~closing & (seen["depth"] == 0), 1).otherwise(0)
+        return F.struct((seen["depth"] + F.when(closing, -1).when(alone, 0).otherwise(1)).alias("depth"),
+                        (seen["roots"] + opened).alias("roots"))
+
+    end = F.concat(F.lit(r"(?s)(?:</"), name, F.lit(r"\s*>|^(?:<[?!].*?>\s*)*<"), name, F.lit(r"(?:\s[^<>]*)?/>)(?:\s|<[?!][^>]*>)*$"))
+    return (F.aggregate(tags, start, step)["roots"] == 1) & F.regexp_like(xml, end)
+
+
 def triage_responses(files: DataFrame, strict: bool = False) -> DataFrame:
     """One row per landed file with its decoded text, status and reason.
 
@@ -49,7 +66,7 @@ def triage_responses(files: DataFrame, strict: bool = False) -> DataFrame:
     looks_xml = F.col("text").startswith("<")
     d = d.select("*", F.when(looks_xml, F.from_xml(F.col("text"), _PROBE_SCHEMA, XML_OPTIONS)).alias("_xml"),
                  F.when(~looks_xml, F.try_parse_json(F.col("text"))).alias("_js"))
-    xml_ok = F.col("_xml").isNotNull() & F.col("_xml")[CORRUPT].isNull()
+    xml_ok = F.col("_xml").isNotNull() & F.col("_xml")[CORRUPT].isNull() & has_one_root(F.col("text"))
     json_ok = F.col("_js").isNotNull()
     d = d.select(*keep, "_undecodable", "text", xml_ok.alias("_xml_ok"), json_ok.alias("_json_ok"),
                  strip_text(F.col("_xml")["HEADER"]["STATUS"]).try_cast("int").alias("_xml_status"),
@@ -59,8 +76,9 @@ def triage_responses(files: DataFrame, strict: bool = False) -> DataFrame:
     t = F.col("text")
     reason = (F.when(F.col("_undecodable"), "malformed")
               .when(t.startswith("<EXCEPTION>"), "exception")
+              .when((F.col("_xml_ok") & (F.col("_xml_status") == -1))
+                    | (F.col("_json_ok") & ((F.col("_json_status") == -1) | F.col("_json_error"))), "status_error")
               .when(t.contains("<LINEERROR>"), "line_error")
-              .when(F.col("_json_ok") & ((F.col("_json_status") == -1) | F.col("_json_error")), "status_error")
               .when(~F.col("_xml_ok") & ~F.col("_json_ok"), "malformed")
               .when((F.col("_xml_ok") & (F.col("_xml_status") == 0))
                     | (F.col("_json_ok") & (F.col("_json_status") == 0)), "status_zero"))

@@ -34,8 +34,6 @@ def triage(body: bytes, encoding: str):
         return None, "error", "malformed"
     if t.startswith("<EXCEPTION>"):
         return t, "error", "exception"
-    if "<LINEERROR>" in t:
-        return t, "error", "line_error"
     xo = js = None
     if t.startswith("<"):
         try:
@@ -58,12 +56,16 @@ def triage(body: bytes, encoding: str):
 
     if isinstance(js, dict) and (js_status() == -1 or "error" in js):
         return t, "error", "status_error"
+    s = xo.find("HEADER/STATUS") if xo is not None else None
+    xml_status = int(s.text) if s is not None and s.text and re.fullmatch(r"\s*[+-]?\d+\s*", s.text) else None
+    if xml_status == -1:
+        return t, "error", "status_error"
+    if "<LINEERROR>" in t:
+        return t, "error", "line_error"
     if xo is None and js is None:
         return t, "error", "malformed"
-    if xo is not None:
-        s = xo.find("HEADER/STATUS")
-        if s is not None and s.text and re.fullmatch(r"\s*[+-]?\d+\s*", s.text) and int(s.text) == 0:
-            return t, "empty", "status_zero"
+    if xml_status == 0:
+        return t, "empty", "status_zero"
     if js_status() == 0:
         return t, "empty", "status_zero"
     return t, "ok", None

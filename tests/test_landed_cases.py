@@ -11,9 +11,14 @@ from ledgerspark.operators.erp_checks import latest_files
 from ledgerspark.operators.tax import einvoice_summary
 from ledgerspark.operators.views import adhoc_sql
 from ledgerspark.plans import merge
+from ledgerspark.plans.store import Store
+from ledgerspark.plans.sync import sync_books
 from ledgerspark.session import shared_dir
 from ledgerspark.sources.masters import ingest_ledgers
 from ledgerspark.sources.reports import ingest_import_results, ingest_outstanding_bills
+from ledgerspark.sources.returns import ingest_gstr1
+from ledgerspark.sources.triage import triage_report
+from ledgerspark.streaming.merge_stream import streaming_sales_summary, summary_table
 
 LANDED = ("file_id long, company string, request string, fmt string, encoding string, file_name string, body binary, "
           "landed_at timestamp_ntz")
@@ -80,3 +85,52 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(session)
+
+
+def test_documents_have_one_root_and_no_failed_status(spark):
+    bodies = {"<A><B/></A>": None, "<?xml version='1.0'?><!-- a --><A x='1'/>": None, "<A><A/></A>\n<!-- end -->": None,
+              "<A></A><A></A>": "malformed", "<A></A><B/>": "malformed", "<A/><A/>": "malformed", "<A></A>text": "malformed",
+              "<E><HEADER><STATUS>-1</STATUS></HEADER><LINEERROR>x</LINEERROR></E>": "status_error",
+              "<E><HEADER><STATUS>0</STATUS></HEADER></E>": "status_zero"}
+    found = {r.file_id: r.reason for r in triage_report(landed(spark, *bodies)).collect()}
+    assert [found[k] for k in range(len(bodies))] == list(bodies.values())
+
+
+def test_return_amounts_keep_their_digits_and_headings_their_order(spark):
+    body = '{"data": {"Z": [{"taxablevalue": 12345678901234.5678}], "A": {"taxablevalue": "2"}}}'
+    found = [(r.block_no, r.section, str(r.taxable_value)) for r in ingest_gstr1(landed(spark, body, request="GSTR1")).collect()]
+    assert sorted(found) == [(1, "Z", "12345678901234.5678"), (2, "A", "2.0000")]
+
+
+def test_masters_do_not_depend_on_the_order_of_files(spark, small_books_dir, scratch):
+    def unit(name, alter_id):
+        return f"<E><UNIT NAME='{name}'><GUID>u</GUID><ALTERID>{alter_id}</ALTERID></UNIT><UNIT><GUID>v</GUID><ALTERID>x</ALTERID></UNIT></E>"
+
+    files = landed(spark, unit("old", 1), unit("first", 2), unit("second", 2), request="UNIT")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(small_books_dir)
+    for part in ("file_id = 2", "file_id < 2"):
+        sync_books(spark, files.filter(part), store, ("unit",))
+        version = store.current()
+        assert [(r.guid, r.alter_id, r.name) for r in store.table("mst_unit").collect()] == [("u", 2, "second")]
+    assert version[0] == 1
+    assert store.errors().filter("reason = 'bad_alter_id' and entity_type = 'unit'").count() == 3
+
+
+def test_maintained_sales_totals_notice_changes_by_other_jobs(spark, small_books_dir, scratch):
+    changes = spark.read.parquet(f"{small_books_dir}/voucher_changes.parquet")
+    store = Store(spark, f"{scratch}/store")
+    store.adopt(small_books_dir)
+
+    def land():
+        changes.limit(5).write.mode("append").parquet(f"{scratch}/landing")
+        streaming_sales_summary(spark, f"{scratch}/landing", store, f"{scratch}/checkpoint", "2025-04-01", "2026-03-31").awaitTermination()
+        return store.table(summary_table("2025-04-01", "2026-03-31")).selectExpr("sum(vouchers)").first()[0]
+
+    assert land() > 0
+    # Another job removes all sales.
+    store.write_version(store.current()[0] + 1, {"trn_voucher": store.table("trn_voucher").filter("voucher_type != 'Sales'")})
+    merged = land()
+    sales = store.table("trn_voucher").filter("voucher_type = 'Sales' and not is_cancelled and not is_void "
+                                              "and date between '2025-04-01' and '2026-03-31'").count()
+    assert (merged or 0) == sales

@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.operators import (
-    anomalies, einvoice, entries, finance, hierarchy, inventory, itc, quality, receivables, sales, search, tax,
-    validation, views,
+    anomalies, edit_log, einvoice, entries, finance, general_ledger, hierarchy, inventory, itc, quality, receivables, sales,
+    search, tax, validation, views,
 )
 from ledgerspark.plans import export, merge
 
@@ -95,6 +96,9 @@ CASES = [
     (jobs.export_bundle, export.EXPORT_BUNDLE_SQL),
     (jobs.unbalanced_vouchers, quality.UNBALANCED_VOUCHERS_SQL),
     (jobs.ledger_lookup, finance.LEDGER_LOOKUP_SQL),
+    (jobs.bill_settlement, receivables.BILL_SETTLEMENT_SQL),
+    (jobs.cash_flow_by_month, finance.CASH_FLOW_BY_MONTH_SQL),
+    (jobs.general_ledger, general_ledger.GENERAL_LEDGER_SQL),
 ]
 
 TABLE_SETS = ["sf0.01", "odd"]
@@ -113,3 +117,24 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
     path, con = tables
     report = diff(job(spark, path), con, sql)
     assert report == "", report
+
+
+def test_hsn_summary_matches_reference_sql(spark, tables):
+    """Shares of tax are floating-point sums, so they are compared to four decimals."""
+    path, con = tables
+    heads = ("cgst", "sgst", "igst", "cess")
+    rounded = ", ".join(f"round({h}, 4) AS {h}" for h in heads)
+    report = diff(jobs.hsn_summary(spark, path).withColumns({h: F.round(h, 4) for h in heads}), con,
+                  f"SELECT * REPLACE ({rounded}) FROM ({tax.HSN_SUMMARY_SQL})")
+    assert report == "", report
+
+
+def test_voucher_edit_log_matches_reference_sql(spark, tables):
+    """Vouchers with different rows of the same version, file and arrival have no single right answer and are left out."""
+    path, con = tables
+    unclear = """SELECT guid FROM (SELECT DISTINCT * FROM voucher_changes)
+                 GROUP BY company, guid, alter_id, received_at, source_file HAVING count(*) > 1"""
+    skip = [row[0] for row in con.sql(unclear).fetchall()]
+    report = diff(jobs.voucher_edit_log(spark, path).filter(~F.col("guid").isin(skip)), con,
+                  f"SELECT * FROM ({edit_log.VOUCHER_EDIT_LOG_SQL}) WHERE guid NOT IN ({unclear})")
+    assert report == "", report
