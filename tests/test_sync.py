@@ -134,3 +134,27 @@ def test_loading_the_same_files_again_changes_nothing(spark, small_books_dir, sc
     assert {r.entity for r in store.table("sync_state").collect()} >= {"ledger", "voucher"}
     sync_books(spark, files, store, ("ledger",))
     assert (store.current(), store.errors().count()) == (version, errors)
+
+
+def test_every_master_is_the_newest_of_stored_and_landed(spark, small_books_dir):
+    from ledgerspark import jobs
+    from ledgerspark.sources import masters
+    files = spark.read.parquet(f"{small_books_dir}/export_files.parquet")
+    landed_at = {r.file_id: r.landed_at for r in files.select("file_id", "landed_at").collect()}
+    kinds = {"ledger": ("mst_ledger", masters.ingest_ledgers), "group": ("mst_group", masters.ingest_groups),
+             "stock_item": ("mst_stock_item", masters.ingest_stock_items), "voucher_type": ("mst_voucher_type", masters.ingest_voucher_types),
+             "cost_centre": ("mst_cost_center", masters.ingest_cost_centres), "unit": (None, masters.ingest_units),
+             "stock_group": (None, masters.ingest_stock_groups), "godown": (None, masters.ingest_godowns)}
+    best = {}
+    for entity, (table, parse) in kinds.items():
+        stored = spark.read.parquet(f"{small_books_dir}/{table}.parquet").collect() if table else []
+        for row in [*stored, *parse(files).collect()]:
+            r = row.asDict()
+            if r["guid"]:
+                place = (r["alter_id"], "file_id" in r, landed_at.get(r.get("file_id")), r.get("file_id"), r.get("record_no"))
+                parent = r.get("parent_group", r.get("parent"))
+                key = (r["company"], entity, r["guid"])
+                if key not in best or place[:2] > best[key][0][:2] or place[:2] == best[key][0][:2] and place > best[key][0]:
+                    best[key] = (place, r["alter_id"], r["name"], parent)
+    found = {(r.company, r.entity, r.guid): (r.alter_id, r.name, r.parent) for r in jobs.sync_masters(spark, small_books_dir).collect()}
+    assert found == {key: value[1:] for key, value in best.items()}
