@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from .tables import map_batches, save, with_fields
 
 SPACE = "▁"
-CACHED = 400_000
+#: Words and pairs of pieces that a worker process keeps, and rows that it handles at a time.
+CACHED, CACHED_PAIRS, ROWS = 100_000, 1 << 15, 500
 WORD_START = re.compile(r"(?<=[^ ]) ")
 FREE_PLACE = re.compile(f"[^{SPACE}]{SPACE}")
 
@@ -54,7 +55,7 @@ class PieceCoder:
         self.bytes_of = np.array([name.replace(SPACE, " ").encode() if plain[k] else bytes([int(name[3:5], 16)])
                                   if self.library.is_byte(k) else b"" for k, name in enumerate(names)], dtype=object)
         self.known: dict[str, bytes] = {}
-        self.compatible = lru_cache(1 << 18)(lambda a, b: self._merge(a + b) == [a, b])
+        self.compatible = lru_cache(CACHED_PAIRS)(lambda a, b: self._merge(a + b) == [a, b])
 
     @classmethod
     def of(cls, model: bytes) -> PieceCoder:
@@ -153,7 +154,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     def whole(batches):
         coder = PieceCoder.of(model.value)
-        for batch in batches:
+        for batch in _slices(batches):
             yield _with_ids(batch.column(0), [coder.encode(t) for t in batch.column(1).to_pylist()], "id")
 
     short = rows.filter(~giant).transform(map_batches, whole, f"id {id_type}, ids array<int>")
@@ -161,6 +162,13 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     return short.unionByName(_encode_chunks(chunks, model, id_type))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in short parts, so that a worker holds few texts and ids at once."""
+    for batch in batches:
+        for k in range(0, len(batch), ROWS):
+            yield batch.slice(k, ROWS)
+
+
 def _with_ids(keys: pa.Array, found: list[bytes], *names: str) -> pa.RecordBatch:
     offsets = np.cumsum([0, *[len(x) // 4 for x in found]]).astype(np.int32)
     ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -299,7 +307,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder.of(model.value)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [coder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
