@@ -6,7 +6,7 @@ is a query: blocks whose bound stays below the threshold are skipped (block-max
 WAND), the items of the others are scored in full.  Scores are relative to the
 item's own score against itself, so one threshold suits items of any length.
 A retrieved item counts only if the passage holds the wording of both its
-question and its answer.
+question and its answer, a few changed words aside.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
+#: Changed, missing or added words that an item may have anywhere.
+EDITS = 3
+#: Words in which so many edits leave three fifths.
+LEAST_WORDS = 8
 
 
 def words(text: str | None) -> list[str]:
@@ -39,6 +43,32 @@ def shingles(part: list[str], size: int = 3) -> set[tuple[str, ...]]:
     return {tuple(part[k:k + size]) for k in range(len(part) - size + 1)}
 
 
+def in_order(part: list[str], passage: list[str]) -> float:
+    """The share of the part's words that stand in their order at the place of the passage that has most of them."""
+    places = defaultdict(list)
+    for k, t in enumerate(part):
+        places[t].append(k)
+    shifts = Counter(at - k for at, t in enumerate(passage) for k in places.get(t, ()))
+    # Added and missing words move the rest of the part, so neighbouring shifts count together.
+    near = Counter()
+    for shift, n in shifts.items():
+        for k in range(shift - EDITS, shift + EDITS + 1):
+            near[k] += n
+    best = 0
+    for shift, n in near.most_common():
+        if n <= best:
+            break
+        row = [0] * (len(part) + 1)
+        for t in passage[max(0, shift - EDITS):max(0, shift + len(part) + EDITS)]:
+            if t in places:
+                before = row
+                row = [0]
+                for k, own in enumerate(part):
+                    row.append(before[k] + 1 if own == t else max(before[k + 1], row[k]))
+        best = max(best, row[-1])
+    return best / len(part)
+
+
 class ItemIndex:
     """A block-max inverted index of test items, given as (id, text)."""
 
@@ -48,7 +78,7 @@ class ItemIndex:
         texts = [x for x in texts if x[2]]
         self.ids = [key for key, _, _ in texts]
         self.parts = [self._parts(text) for _, text, _ in texts]
-        self.length = max((len(w) for _, _, w in texts), default=0)
+        self.length = max((len(w) for _, _, w in texts), default=0) + EDITS
         spread, mean = Counter(t for _, _, w in texts for t in set(w)), sum(len(w) for _, _, w in texts) / max(len(texts), 1)
         self.weights: list[dict[str, float]] = []
         postings: dict[str, dict[int, float]] = defaultdict(dict)
@@ -71,15 +101,20 @@ class ItemIndex:
         self.postings = {t: (np.array(list(p)), np.array(list(p.values()))) for t, p in postings.items()}
 
     @staticmethod
-    def _parts(text: str) -> tuple[set, set]:
-        """Shingles of the question and of the answer, which is the last sentence or else the second half."""
+    def _parts(text: str) -> list[tuple[set, list[str]]]:
+        """Shingles and words of the question and of the answer, which is the last sentence or else the second half.
+
+        The words of a short part include its neighbours up to ``LEAST_WORDS``:
+        alone, they could all be among the changed ones.
+        """
+        whole = words(text)
         sentences = [w for s in SENTENCE_END.split(text.strip()) if (w := words(s))]
         if len(sentences) > 1:
             question, answer = [t for s in sentences[:-1] for t in s], sentences[-1]
         else:
-            only = words(text)
-            question, answer = only[:(len(only) + 1) // 2], only[len(only) // 2:]
-        return shingles(question), shingles(answer)
+            question, answer = whole[:(len(whole) + 1) // 2], whole[len(whole) // 2:]
+        return [(shingles(question), whole[:max(len(question), LEAST_WORDS)]),
+                (shingles(answer), whole[-max(len(answer), LEAST_WORDS):])]
 
     def retrieve(self, terms: set[str]) -> Iterator[tuple[int, float]]:
         """Places and scores of all items that reach the threshold for a passage with these terms."""
@@ -110,7 +145,9 @@ class ItemIndex:
                 held = None
                 for k, score in self.retrieve(set(passage)):
                     held = held or [shingles(passage, n) for n in (1, 2, 3)]
-                    overlaps = [len(part & held[len(next(iter(part))) - 1]) / len(part) for part in self.parts[k]]
+                    overlaps = [len(part & held[len(next(iter(part))) - 1]) / len(part) for part, _ in self.parts[k]]
+                    if min(overlaps) < 1:
+                        overlaps = [max(x, in_order(part, passage)) for x, (_, part) in zip(overlaps, self.parts[k])]
                     if min(overlaps) >= min_overlap and score > found.get(self.ids[k], (0,))[0]:
                         found[self.ids[k]] = (score, *overlaps, start * self.length)
         return found
@@ -123,7 +160,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
 
     Columns: ``id``, ``item_id``, ``score`` (BM25 relative to the item's own,
     0.6 or more), ``question_overlap`` and ``answer_overlap`` (shares of their
-    three-word shingles in the passage) and ``first_word`` (where the passage
+    three-word shingles in the passage, or of their words in order at one place
+    of it if that is more) and ``first_word`` (where the passage
     starts).  Only the best passage of a document for an item is listed.  Items
     and documents without words match nothing; so do items without id.  The
     items are indexed and sent out in shards of ``shard_items``, so that a

@@ -156,6 +156,23 @@ def test_benchmark_passages_are_found_whole_and_changed(spark):
     assert kept.count() == len(texts) - 3
 
 
+def test_items_with_up_to_three_edits_at_any_place_are_found():
+    """Invented items whose last sentence has one, three, six and many words."""
+    texts = made_texts(60, seed=12)
+    items = [f"{FOX}. Yes.", f"{FOX}. Seven old sheep.", f"{FOX}. It jumped over them all.", f"Who slept there? {FOX}.", FOX]
+    for item in items:
+        index, own = contamination.ItemIndex([(1, item), *((k, t) for k, t in enumerate(texts[:20], 2))], 0.6), item.split()
+        for n in (1, 2, 3):
+            for at in range(len(own) - n + 1):
+                for new in (["changed"] * n, []):
+                    text = " ".join([texts[30], *own[:at], *new, *own[at + n:], texts[31]])
+                    assert 1 in index.find(text, 0.6), (item, text)
+                text = " ".join([texts[32], *own[:at], *["added"] * n, *own[at:], texts[33]])
+                assert 1 in index.find(text, 0.6), (item, text)
+        assert 1 not in index.find(" ".join([texts[34], *own[:len(own) // 2], texts[35]]), 0.6)
+        assert 1 not in index.find(" ".join(sorted(own)), 0.6)
+
+
 def test_block_bounds_lose_no_item():
     texts = made_texts(100, seed=4)
     index = contamination.ItemIndex(list(enumerate(texts)), 0.6)
