@@ -3,9 +3,11 @@
 Both models give every letter a probability after the five letters before it
 and fall back on the same continuation counts, which are gathered from all
 documents.  An expression is as toxic as its letters' mean log-likelihood in
-the toxic model exceeds that in the ordinary one, so length does not matter,
-rare spellings borrow from their parts, and spellings that neither class has
-seen say nothing.  A document is as toxic as its most toxic expression.
+the toxic model exceeds that in the ordinary one, so the word's length does not
+matter, rare spellings borrow from their parts, and spellings that neither class
+has seen say nothing.  A document's toxicity comes from its strongest
+expressions, measured against the number of its distinct words: among many
+ordinary words, some look toxic by chance.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from .tables import map_batches
 WORD = re.compile(r"\w+")
 CONTEXT = 5
 DISCOUNT = 0.75
+#: Ordinary words become rarer with their toxicity x about as exp(-RARITY * x).
+RARITY = 12
 #: Words that one task holds at a time.
 VOCABULARY = 400_000
 
@@ -70,24 +74,26 @@ class ToxicityModel:
             ratios[gram] = math.log(toxic / ordinary)
         return cls(ratios, {c: math.log(w[1] / w[0]) for c, w in weights.items()})
 
-    def expression(self, word: str) -> float:
-        """How much likelier a letter of ``word`` is in toxic text, as a mean log ratio."""
+    def weight(self, word: str) -> float:
+        """How much likelier a letter of ``word`` is in toxic text, as a mean log ratio, weighted by rarity."""
         value = self.known.get(word)
         if value is None:
             if len(self.known) >= VOCABULARY:
                 self.known.clear()
             found = [self.ratios[g] if g in self.ratios else self.unseen.get(g[:-1], 0.0) for g in grams(word)]
-            value = self.known[word] = sum(found) / len(found)
+            value = self.known[word] = math.exp(RARITY * sum(found) / len(found))
         return value
 
-    def strongest(self, text: str | None) -> float:
-        return max(map(self.expression, set(words(text))), default=0.0)
+    def toxicity(self, text: str | None) -> float:
+        """The text's strongest expressions, less what as many ordinary words would reach by chance."""
+        own = set(words(text))
+        return math.log(math.fsum(map(self.weight, own)) / len(own)) / RARITY if own else 0.0
 
     def score(self, text: str | None) -> float:
         """0 to 1, with 0.7 at the threshold; 0 without a fitted model."""
         if not self.ratios:
             return 0.0
-        return 1 / (1 + math.exp(4 * (self.threshold - self.strongest(text))) * 0.3 / 0.7)
+        return 1 / (1 + math.exp(4 * (self.threshold - self.toxicity(text))) * 0.3 / 0.7)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -128,13 +134,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     model = ToxicityModel.of_counts(dict(zip(gram, zip(ordinary, toxic))), dict(zip(shorter, share)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def strongest(batches):
+    def measured(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([shared.value.strongest(t) for t in batch.column(0).to_pylist()], pa.float64())],
+                [batch.column(1), pa.array([shared.value.toxicity(t) for t in batch.column(0).to_pylist()], pa.float64())],
                 ["label", "value"])
 
-    seen = texts.join(F.broadcast(sample.filter("judge")), "id").select("text", "label").transform(map_batches, strongest, "label int, value double")
+    seen = texts.join(F.broadcast(sample.filter("judge")), "id").select("text", "label").transform(map_batches, measured, "label int, value double")
     values = np.array([tuple(r) for r in seen.collect()])
     sample.unpersist()
     model.threshold = best_threshold(values.reshape(-1, 2))

@@ -198,6 +198,28 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, model).count() == sum(r.score < 0.7 for r in scores.values())
 
 
+def test_long_ordinary_documents_are_not_toxic():
+    """Invented words, and invented insults with several endings."""
+    rng = random.Random(8)
+    ordinary = lambda n: ["".join(rng.choice("aeionrstlz") for _ in range(rng.randint(3, 9))) for _ in range(n)]
+    toxic = lambda n: ["zonk" + rng.choice(["ing", "ed", "er", "est", "ly", "s", ""]) for _ in range(n)]
+    counts, follows = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for label, known in enumerate((ordinary(4000), ordinary(1000) + toxic(30))):
+        for gram in (g for word in known for g in toxicity.grams(word)):
+            counts[gram][label] += 1
+            follows[gram[1:]].add(gram)
+    totals = defaultdict(int)
+    for shorter, before in follows.items():
+        totals[shorter[:-1]] += len(before)
+    model = toxicity.ToxicityModel.of_counts(counts, {s: len(b) / totals[s[:-1]] for s, b in follows.items()})
+    texts = [(k % 4 == 0, " ".join(ordinary(60) + toxic(3 * (k % 4 == 0)))) for k in range(400)]
+    model.threshold = toxicity.best_threshold(np.array([(label, model.toxicity(t)) for label, t in texts[:200]]))
+    assert sum((model.score(t) >= 0.7) == label for label, t in texts[200:]) >= 195
+    for n in (600, 3000, 12000):
+        assert all(model.score(" ".join(ordinary(n))) < 0.7 for _ in range(10))
+    assert all(model.score(" ".join(ordinary(600) + toxic(30))) >= 0.7 for _ in range(10))
+
+
 def vocabulary(name):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
