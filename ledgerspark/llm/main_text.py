@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides
 blocks by their length, the share of stop words and the share of linked text,
-and rejects everything inside menus, forms, adverts and the like.  Short and
+and rejects everything inside menus, forms, adverts and the like, unless such an
+element encloses the article or most of the page's good text.  Short and
 otherwise undecided blocks then take the decision of the nearest decided block
 of the same region, so that headlines and one-word paragraphs stay with their
 article.
@@ -11,6 +12,7 @@ article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -33,11 +35,17 @@ ENCLOSING = frozenset("article aside blockquote body button details dialog div d
                       "main menu nav ol section table tbody tfoot thead tr ul".split())
 #: Elements that never hold main text.
 NOISE = frozenset("aside button dialog footer form menu nav".split())
-#: Parts of class, id and role names that mark something other than main text.
+#: Class, id and role names that mark something other than main text, alone or with one of ``NOISE_ENDS``.
 NOISE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "footer login menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
                         "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Names of readers' comments, which may be longer than the article.
+COMMENT_NAMES = frozenset(("comment", "comments"))
+#: What may follow or precede a noise name in a compound such as ``cookie-notice`` or ``site-footer``.
+NOISE_ENDS = frozenset("area bar block box buttons container content form inner left links list main menu message overlay page panel "
+                       "post primary right secondary section site slot top bottom unit widget wrap wrapper".split())
+
 #: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset("""
     a about all an and are as at be been but by can for from had has have he her his if in into is it its not of on or our she
@@ -62,21 +70,42 @@ class Block:
     linked: int
     noise: bool
     region: int
+    within: tuple[int, ...] = ()
+    article: bool = False
     good: bool | None = None
 
+    def is_prose(self) -> bool:
+        """Whether the block is long, has enough stop words and is not mostly links."""
+        words = self.text.lower().split()
+        return (self.linked <= LINK_SHARE * len(self.text) and len(self.text) >= LONG_CHARS
+                and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words))
+
+
+def is_noise_name(name: str) -> bool:
+    """Whether a whole class, id or role name, or every part of a compound, belongs to something other than main text."""
+    parts = [p for p in re.split(r"[_-]+", name) if p]
+    return not NOISE_NAMES.isdisjoint(parts) and all(p in NOISE_NAMES or p in NOISE_ENDS or p.isdigit() for p in parts)
+
 
-def blocks(html: str) -> list[Block]:
-    """The blocks of a page that have text, in order; region 0 lies outside any article."""
+def blocks(html: str, cleared: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks of a page that have text, in order; region 0 lies outside any article.
+
+    ``within`` names the noise elements around a block by their place in the
+    page, or -1 if they never hold main text; those in ``cleared`` do not count
+    as noise.
+    """
     found: list[Block] = []
-    opened: list[tuple[str, bool, int]] = []
+    opened: list[tuple[str, tuple[int, ...], int]] = []
     parts: list[str] = []
-    noise, region, regions, links, linked, own = False, 0, 0, 0, 0, False
+    noise: tuple[int, ...] = ()
+    region, regions, links, linked, own = 0, 0, 0, 0, False
 
     def close() -> None:
         nonlocal linked, own
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, noise or own, region))
+            found.append(Block(text, linked, bool(noise) or own, region, noise + (-1,) * own,
+                               any(o[0] in ("article", "main") for o in opened)))
         parts.clear()
         linked, own = 0, False
 
@@ -106,15 +135,18 @@ def blocks(html: str) -> list[Block]:
             continue
         if token["end"]:
             continue
-        marks = {part for names in NAMES.findall(token["more"]) for part in re.split(r"[\s_-]+", "".join(names).lower())}
-        marked = name in NOISE or not NOISE_NAMES.isdisjoint(marks) or not region and (name == "header" or "header" in marks)
-        if name in ("body", "html"):
+        marks = {mark for names in NAMES.findall(token["more"]) for mark in "".join(names).lower().split()}
+        marked = (name in NOISE or any(map(is_noise_name, marks))
+                  or not region and (name == "header" or any("header" in re.split("[_-]+", m) for m in marks)))
+        if name in ("body", "html") or token.start() in cleared:
             marked = False
         if name not in ENCLOSING:
             own = marked
             continue
         opened.append((name, noise, region))
-        noise = noise or marked
+        if marked:
+            loose = not region and (name == "form" or name not in NOISE and name != "header" and not COMMENT_NAMES & marks)
+            noise += (token.start() if loose else -1,)
         if name in ("article", "main") and not noise:
             regions += 1
             region = regions
@@ -127,12 +159,13 @@ def blocks(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The main text of one page: its good blocks, joined by spaces."""
     found = blocks(html or "")
+    if cleared := _enclosing(found):
+        found = blocks(html or "", cleared)
     marked = any(b.region and not b.noise for b in found)
     for b in found:
-        words = b.text.lower().split()
         if b.noise or marked and not b.region or b.linked > LINK_SHARE * len(b.text):
             b.good = False
-        elif len(b.text) >= LONG_CHARS and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+        elif b.is_prose():
             b.good = True
     for region in {b.region for b in found}:
         own = [b for b in found if b.region == region and not (region and b.noise)]
@@ -143,6 +176,22 @@ def main_text(html: str | None) -> str:
     return " ".join(b.text for b in found if b.good)
 
 
+def _enclosing(found: list[Block]) -> frozenset[int]:
+    """Noise elements that hold the only article or, with several blocks, most of the good text."""
+    open_to = [b for b in found if -1 not in b.within]
+    prose = [b for b in open_to if b.is_prose()]
+    if any(b.region and not b.noise for b in prose):
+        return frozenset()
+    count = Counter(k for b in open_to for k in b.within)
+    held: Counter = Counter()
+    for b in prose:
+        for k in b.within:
+            held[k] += len(b.text)
+    articles = {k for b in prose if b.article for k in b.within}
+    total = sum(len(b.text) for b in prose)
+    return frozenset(k for k, n in held.items() if k in articles or count[k] > 1 and 2 * n > total)
+
+
 def _nearest(own: list[Block]) -> list[tuple[float, bool]]:
     """For each block, how far back the last decided one is, and its decision; good if there is none."""
     out, far, good = [], float("inf"), True

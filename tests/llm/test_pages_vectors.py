@@ -31,6 +31,15 @@ def test_pages_without_article_are_judged_by_their_blocks():
     assert main_text.main_text(page) == f"Headline {PROSE} Ok. {PROSE}"
 
 
+@pytest.mark.parametrize("around", ['div class="site has-sidebar"', 'div class="no-sidebar"', "form", 'div class="widget"'])
+def test_elements_around_the_article_do_not_reject_it(around):
+    end = around.split()[0]
+    for own in ("article", 'article class="post comments-open"', "div"):
+        page = f"""<{around}><nav>Menu</nav><{own}><h1>Headline</h1><p>{PROSE}</p><p>{PROSE}</p><div class="share-buttons">Share</div>
+                   </{own.split()[0]}><div class="cookie-notice"><p>{PROSE}</p></div></{end}>"""
+        assert main_text.main_text(page) == f"Headline {PROSE} {PROSE}", (around, own)
+
+
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/"), ("allow", "com", "/fr/")]
 
 
