@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,27 @@ LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE A
 <<var;words=1-12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.
+<<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;words=1-12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL <<var;words=1-12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+
+
+def gnu_notice(name: str, version: str) -> str:
+    """How works name a GNU licence and its version."""
+    return f"""under the <<beginOptional>>terms of the<<endOptional>> GNU {name} <<beginOptional>>as published by the Free
+Software Foundation<<endOptional>>, <<beginOptional>>either<<endOptional>> version {version}"""
+
+
 #: Licence texts and notices by label (SPDX identifiers in lower case).
 TEMPLATES = {
     "mit-text": f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -39,22 +61,35 @@ copyright notice and this permission notice <<beginOptional>>(including the next
 included in all copies or substantial portions of the Software. {WARRANTY}""",
     "isc": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
 purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.""",
-    "bsd-2-clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.
-<<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
-the following disclaimer in the documentation and/or other materials provided with the distribution.""",
+appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;words=1-8>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;words=1-8>> BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+OR PERFORMANCE OF THIS SOFTWARE.""",
+    "bsd-2-clause": f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
+    "bsd-3-clause": f"""{BSD_CONDITIONS} <<beginOptional>>3.<<endOptional>> Neither the name of <<var;words=1-20>> may be used
+to endorse or promote products derived from this software without specific prior written permission. {BSD_DISCLAIMER}""",
     "mit-notice": "<<beginOptional>>is<<endOptional>> released under the MIT License",
     "apache-2.0": """Licensed under the Apache License<<beginOptional>>,<<endOptional>> Version 2.0""",
-    "gpl-3.0": """licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License
-<<beginOptional>>as published by the Free Software Foundation<<endOptional>>, <<beginOptional>>either<<endOptional>>
-version 3""",
+    "gpl-2.0": gnu_notice("General Public License", "2"),
+    "gpl-3.0": gnu_notice("General Public License", "3"),
+    "lgpl-2.1": gnu_notice("Lesser General Public License", "2.1"),
+    "lgpl-3.0": gnu_notice("Lesser General Public License", "3"),
+    "agpl-3.0": gnu_notice("Affero General Public License", "3"),
     "cc-by-nc-4.0": """licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>Creative Commons
 <<endOptional>> CC BY-NC 4.0""",
 }
 
 
+def all_templates() -> dict[str, str]:
+    """``TEMPLATES`` and the long licences, from their first condition to their last.
+
+    Only the driver reads these files; workers get the automaton.
+    """
+    texts = (files(__package__) / "license_texts").iterdir()
+    return TEMPLATES | {f"{p.name.removesuffix('.txt')}-text": p.read_text("utf-8") for p in texts if p.name.endswith(".txt")}
+
+
 def split_words(text: str | None) -> list[bytes]:
     """Runs of ASCII digits and letters and of all other characters, A-Z in lower case."""
     return (text or "").encode("utf-8", "replace").translate(SEPARATORS).lower().split()
@@ -156,7 +191,7 @@ def scan(text: str | None, automaton: WordAutomaton, phrases: dict[str, str]) ->
 
 
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+                 templates: dict[str, str] | None = None, phrases: dict[str, str] = PHRASES) -> DataFrame:
     """The licence wording of every row: ``id`` and these columns.
 
     ``n_words`` counts the text's words; ``n_base``, ``first_word`` and
@@ -165,10 +200,11 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     labels of these phrases, ``labels`` also those of templates that match;
     both are distinct, sorted and joined by commas.  ``score`` is 1 if a
     template matches, 0.5 if only a phrase names a licence, else 0.  A null
-    text counts as an empty one.
+    text counts as an empty one.  Without ``templates``, those of ``all_templates``
+    are used.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    automaton = WordAutomaton(templates)
+    automaton = WordAutomaton(all_templates() if templates is None else templates)
     out = pa.schema([("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
                      ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()),
                      ("score", pa.float64())])

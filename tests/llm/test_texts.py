@@ -62,6 +62,25 @@ def test_licence_phrases_and_templates(spark):
     assert found[5].labels == "gpl,gpl-3.0"
 
 
+def test_whole_licences_and_gnu_notices():
+    templates = licenses.all_templates()
+    automaton = licenses.WordAutomaton(templates)
+    labels = lambda text: licenses.scan(text, automaton, {})["labels"]
+    filled = {k: re.sub("<<var.*?>>", "the authors", re.sub("<<(begin|end)Optional>>", " ", t)) for k, t in licenses.TEMPLATES.items()}
+    for name in ("bsd-2-clause", "bsd-3-clause", "isc"):
+        assert labels(filled[name]) == name
+        assert labels(filled[name].rsplit(" ", 1)[0]) == ""
+    for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0", "apache-2.0"):
+        text = templates[f"{name}-text"]
+        assert f"{name}-text" in labels(f"Copying\n{text}\nThe end").split(",")
+        assert f"{name}-text" not in labels(text.rsplit(" ", 1)[0]).split(",")
+    notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published
+                by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    for name, version, label in (("General Public License", "3", "gpl-3.0"), ("General Public License", "2", "gpl-2.0"),
+                                 ("Lesser General Public License", "2.1", "lgpl-2.1"), ("Affero General Public License", "3", "agpl-3.0")):
+        assert labels(notice.format(name, version)) == label
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[k:k + 3]) for k in range(len(words) - 2)] or [" ".join(words)] * bool(words)
