@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (contamination, licenses, main_text, near_vectors, pieces, repeated_lines, simhash, token_files, toxicity,
-               url_rules)
+from . import (contamination, licenses, main_text, manifest, mixing, near_vectors, periodic_runs, pieces, repeated_lines,
+               simhash, token_files, toxicity, url_rules)
 
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -104,3 +104,44 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for every page's URL."""
     return url_rules.judge_pages(_table(spark, tables_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that gives sources the weights 1, 2 and 3 in turn."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"))
+    mixed = mixing.mix_sources(docs, weights=(1, 2, 3), max_copies=3.0)
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                        "copies", "row.source")
+
+
+def verified_manifest(docs: DataFrame, received_text: Column) -> DataFrame:
+    """The manifest of all documents, grouped by source, checked against the texts that arrived.
+
+    ``root`` is that of ``docs``; ``verified`` tells whether a document with
+    ``received_text`` in place of its text still leads to it.
+    """
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    original = manifest.row_hash(*columns, F.col("text"))
+    received = F.when(received_text.eqNullSafe(F.col("text")), original).otherwise(manifest.row_hash(*columns, received_text))
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("group"), original.alias("leaf"),
+                         received.alias("received"))
+    checked = manifest.verify_documents(manifest.build_manifest(leaves), F.col("item.received"))
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                          manifest.proof_hash(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
+
+
+def repeats_collapsed(docs: DataFrame) -> DataFrame:
+    """The runs of every document: the longest one, and hashes of all of them and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # The greatest of these has the greatest length, then the smallest start, then the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = found.withColumn("longest", longest)
+    period = -F.col("longest.period")
+    return found.select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+                        (-F.col("longest.start")).alias("start"), "longest.length", period.alias("period"),
+                        F.floor(1000 * F.col("longest.length") / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
