@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ BLOCK_IDS = 65_536
 CACHED = 600_000
 OTHER_BLANKS = re.compile(r"[^\S \n]")
 SINGLE_BLANK = re.compile(r"(?=[ \n]\S)")
+ANY_BLANK = re.compile(r"\s")
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+MARKS = ".,;:!?*%#)"
 
 
 class CachedEncoder:
@@ -48,8 +53,15 @@ class CachedEncoder:
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # Texts with one of the vocabulary's special tokens are encoded whole.
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        pieces = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(pieces.values()) + 1, bool)
+        self.after_space[[k for piece, k in pieces.items() if piece[0] == SPACE]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> CachedEncoder:
@@ -65,16 +77,52 @@ class CachedEncoder:
             out += [np.array(e.ids, "<u4").tobytes() for e in found]
         return out
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def _learn(self, stretches: set[str]) -> None:
+        """Encode new stretches; words all at once, as a text that is cut again at its spaces."""
+        blank = [x for x in stretches if ANY_BLANK.search(x)]
+        self.known.update(zip(blank, self._encode([x if x[0] == "\n" else " " + x for x in blank])))
+        # Marks at the end of a word are a piece of their own.
+        marked = {x: x.rstrip(MARKS) for x in stretches.difference(blank) if x[-1] in MARKS}
+        marked = {x: word for x, word in marked.items() if word and word[-1].isalnum()}
+        words = list({*stretches.difference(blank, marked), *marked.values()} - self.known.keys())
+        for k in range(0, len(words), 2000):
+            some = words[k:k + 2000]
+            found = self._encode([" " + " ".join(some)])[0]
+            cuts = [*(4 * np.flatnonzero(self.after_space[np.frombuffer(found, "<u4")])).tolist(), len(found)]
+            self.known.update(zip(some, map(found.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        ends = list({x[len(word):] for x, word in marked.items()} - self.marks.keys())
+        self.marks.update(zip(ends, self._encode(ends)))
+        self.known.update((x, self.known[word] + self.marks[x[len(word):]]) for x, word in marked.items())
+
+    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each text and the end id after them, as little-endian unsigned 32-bit integers."""
         for k in range(0, len(texts), 500):
-            parts = [self._cut(text or "") for text in texts[k:k + 500]]
-            if len(self.known) > CACHED:
-                self.known.clear()
-            new = list({x for own in parts for x in own[1:]}.difference(self.known))
-            self.known.update(zip(new, self._encode([x if x[0] == "\n" else " " + x for x in new])))
-            for head, own in zip(self._encode([own[0] for own in parts]), parts):
-                yield head + b"".join(map(self.known.__getitem__, own[1:]))
+            parts = [[text] if self.special.search(text) else self._cut(text) for text in (t or "" for t in texts[k:k + 500])]
+            stretches = pa.array(chain.from_iterable(own[1:] for own in parts), pa.large_string()).dictionary_encode()
+            distinct = stretches.dictionary.to_pylist()
+            if len(self.known) > CACHED // 2:
+                self.known, self.older = {}, self.known
+            new = set(distinct) - self.known.keys()
+            again = new & self.older.keys()
+            self.known.update((x, self.older[x]) for x in again)
+            self._learn(new - again)
+            # A table of ids with an entry for each distinct stretch, each text's beginning, and the end.
+            table = [*map(self.known.__getitem__, distinct), *self._encode([own[0] for own in parts]), np.array([end_id], "<u4")]
+            sizes = np.fromiter(map(len, table), np.int64, len(table))
+            sizes[:-1] //= 4
+            entries = np.empty(len(stretches) + 2 * len(parts), np.int64)
+            ends = np.cumsum([len(own) + 1 for own in parts])
+            first = np.concatenate([[0], ends[:-1]])
+            inner = np.ones(len(entries), bool)
+            inner[first] = inner[ends - 1] = False
+            entries[first] = len(distinct) + np.arange(len(parts))
+            entries[ends - 1] = len(table) - 1
+            entries[inner] = stretches.indices.to_numpy(zero_copy_only=False)
+            counts = sizes[entries]
+            done = np.cumsum(counts)
+            start = (np.cumsum(sizes) - sizes)[entries]
+            ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(start - done + counts, counts) + np.arange(done[-1])]
+            yield from np.split(ids, done[ends[:-1] - 1])
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -98,14 +146,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = N
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         encoder, packer = CachedEncoder.of(definition.value), zstandard.ZstdCompressor(level=3)
         shard, start, size, ids, lengths, held = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def chunk():
-            values = np.frombuffer(b"".join(held), "<u4")
+            values = np.concatenate(held)
             planes = [packer.compress(np.ascontiguousarray(plane)) for k in range(0, len(values), BLOCK_IDS)
                       for plane in values[k:k + BLOCK_IDS].view(np.uint8).reshape(-1, 4).T]
             return pa.RecordBatch.from_arrays(
@@ -116,10 +163,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = N
 
         for batch in batches:
             id_kind = batch.schema.types[0]
-            for key, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for key, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist(), end_id)):
                 ids.append(key)
-                held.append(found + end)
-                lengths.append(len(held[-1]) // 4)
+                held.append(found)
+                lengths.append(len(found))
                 size += lengths[-1]
                 if size >= chunk_ids:
                     yield chunk()
