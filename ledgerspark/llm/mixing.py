@@ -65,8 +65,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), id_col:
     mixed = placed.withColumn("of", F.struct("source")).join(targets, "of")
     offsets = [F.pmod(F.xxhash64("of", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / float(1 << 20) for k in range(draws)]
     misses = F.array(*[F.abs(F.sum(F.col("size") * _copies(x, max_copies)) - F.first("target")) for x in offsets])
-    chosen = (mixed.groupBy("of").agg(misses.alias("misses"))
-              .select("of", F.array(*offsets)[F.array_position("misses", F.array_min("misses")).cast("int") - 1].alias("offset")))
+    chosen = save(mixed.groupBy("of").agg(misses.alias("misses")).select("of", F.array(*offsets)[
+        F.array_position("misses", F.array_min("misses")).cast("int") - 1].alias("offset")), "offsets")
     return mixed.join(chosen, "of").select("row", "size", "source_size", "target",
                                            _copies(F.col("offset"), max_copies).alias("copies"))
 
