@@ -5,8 +5,10 @@ The search has two steps, neither of which pairs up the members of a group:
 1. **Pigeonring filter.**  The 64 bits form a ring of eight segments.  If two
    fingerprints differ in at most two bits, some chain of consecutive segments
    keeps its running count of differences within a quarter bit per segment:
-   none in the first three segments, one at most up to the seventh.  So only
-   fingerprints that share three consecutive segments with another one go on.
+   none in the first three segments, one at most up to the seventh.  So they
+   share the first three segments and three of the next four.  Fingerprints go
+   on that share the first three with another one, and of these the ones that
+   share all six: 48 bits, which unrelated fingerprints hardly ever do.
 2. **Hamming check.**  Two fingerprints differ in at most two bits exactly if
    flipping at most one bit of each can make them equal.  Every candidate is
    listed under its 65 such neighbours; all that meet at a neighbour are within
@@ -58,29 +60,52 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.transform(map_batches, run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
+def chain_candidates(prints: DataFrame) -> DataFrame:
+    """The distinct values of column ``fingerprint`` that pass the pigeonring filter with another one."""
+    one = F.col("fingerprint")
+    width = 64 // SEGMENTS
+    turned = [F.shiftleft(one, i * width).bitwiseOR(F.shiftrightunsigned(one, 64 - i * width)) if i else one
+              for i in range(SEGMENTS)]
+    chains = F.explode(F.array(*[F.struct(F.lit(i).alias("start"), x.alias("bits")) for i, x in enumerate(turned)]))
+    listed = prints.select("fingerprint", chains.alias("chain")).select("fingerprint", "chain.*")
+    listed = _shared(listed, ["start", F.shiftrightunsigned("bits", 64 - 3 * width)])
+    # Of the fourth to seventh segment, each may be the one with a difference; the eighth is not part of the chain.
+    masks = [F.struct(F.lit(k).alias("open"), F.col("bits").bitwiseAND(F.lit(_segments({*range(7)} - {k}))).alias("bits"))
+             for k in range(3, 7)]
+    listed = listed.select("fingerprint", "start", F.explode(F.array(*masks)).alias("chain"))
+    return _shared(listed, ["start", F.col("chain")]).select("fingerprint").distinct()
+
+
 def near_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct values of column ``fingerprint`` at most two bits apart.
 
     Values within two bits of each other are connected through a common third
     one at most; not every such pair is listed.
     """
-    one = F.col("fingerprint")
-    width = 64 // SEGMENTS
-    chains = F.array(*[F.struct(F.lit(i).alias("start"), F.shiftrightunsigned(
-        F.shiftleft(one, i * width).bitwiseOR(F.shiftrightunsigned(one, 64 - i * width)) if i else one,
-        64 - 3 * width).alias("bits")) for i in range(SEGMENTS)])
-    listed = prints.select("fingerprint", F.explode(chains).alias("chain"))
-    shared = (listed.groupBy("chain").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-              .filter("a != b").select("chain"))
-    candidates = listed.join(shared, "chain", "left_semi").select("fingerprint").distinct()
+    candidates = chain_candidates(prints)
     flips = F.array(F.lit(0).cast("long"), *[F.lit(np.uint64(1 << i).astype(np.int64).item()) for i in range(64)])
     met = (candidates.select("fingerprint", F.explode(flips).alias("flip"))
-           .groupBy(one.bitwiseXOR(F.col("flip")).alias("meeting"))
+           .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("meeting"))
            .agg(F.collect_list("fingerprint").alias("members")).filter(F.size("members") > 1))
     return (met.select(F.explode("members").alias("a"), F.array_min("members").alias("b"))
             .filter("a != b").distinct())
 
 
+def _shared(listed: DataFrame, key: list) -> DataFrame:
+    """The rows whose key another fingerprint has too."""
+    listed = listed.withColumn("key", F.struct(*key))
+    shared = (listed.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
+              .filter("a != b").select("key"))
+    return listed.join(shared, "key", "left_semi").drop("key")
+
+
+def _segments(chosen: set[int]) -> int:
+    """A signed 64-bit mask of whole segments, counted from the highest bits."""
+    width = 64 // SEGMENTS
+    mask = sum(((1 << width) - 1) << 64 - width * (k + 1) for k in chosen)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3) -> DataFrame:
     """Columns ``id``, ``fingerprint`` and ``component_id``, one row per row of ``docs``.

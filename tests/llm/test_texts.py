@@ -121,6 +121,15 @@ def test_simhash_groups_equal_a_search_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_unrelated_fingerprints_are_no_candidates(spark):
+    # Sharing three of eight segments, as these do in groups of ten, is common by chance in a large table.
+    rng = random.Random(2)
+    values = [(k // 10 << 40 | rng.getrandbits(40)) - (1 << 63) for k in range(20_000)]
+    near = [values[0] ^ 1 << 20 ^ 1 << 3, values[7] ^ 1 << 62]
+    prints = spark.createDataFrame([(v,) for v in values + near], "fingerprint long")
+    assert {r[0] for r in simhash.chain_candidates(prints).collect()} == {values[0], values[7], *near}
+
+
 def test_fingerprints_up_to_two_bits_apart_connect(spark):
     rng = random.Random(1)
     values = [rng.getrandbits(64) for _ in range(40)]
@@ -268,8 +277,8 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD_TEXTS, *made_texts(20), *LONG_TEXTS, "one\ntwo three \n four\n\nfive"]
+    texts = [*ODD_TEXTS, *made_texts(20), *LONG_TEXTS, "one\ntwo three \n four\n\nfive", "one\n\n<|endoftext|> two <|endoftext|>",
+             "no\u00a0break\x1c it's 12345 -- \u3000 wide  \tgaps \x85 end"]
     docs = frame(spark, enumerate(texts))
     for chunk_ids in (100, 1_000_000):
         path = token_files.write_token_files(docs, vocabulary("byte_bpe_50k.json"), chunk_ids=chunk_ids)
