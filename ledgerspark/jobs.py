@@ -349,16 +349,21 @@ def sync_status(spark: SparkSession, books_dir: str) -> DataFrame:
 
 # Merges and change feeds ----------------------------------------------------------
 
+def _new_store(spark: SparkSession, books_dir: str) -> Store:
+    """A new store that starts from a folder of tables."""
+    store = Store(spark, fresh_path(spark, "store"))
+    store.adopt(books_dir)
+    return store
+
+
 def upsert_vouchers(spark: SparkSession, books_dir: str) -> DataFrame:
     """Voucher changes merged into a new voucher table version."""
-    b = _books(spark, books_dir)
-    return merge.run_upsert_vouchers(spark, b.trn_voucher, b.voucher_changes)
+    return merge.run_upsert_vouchers(_new_store(spark, books_dir), _books(spark, books_dir).voucher_changes)
 
 
 def upsert_masters(spark: SparkSession, books_dir: str) -> DataFrame:
     """Ledger changes merged into a new ledger master version."""
-    b = _books(spark, books_dir)
-    return merge.run_upsert_masters(spark, b.mst_ledger, b.ledger_changes)
+    return merge.run_upsert_masters(_new_store(spark, books_dir), _books(spark, books_dir).ledger_changes)
 
 
 def incremental_changes(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -615,17 +620,14 @@ def ingest_gstr9(spark: SparkSession, books_dir: str) -> DataFrame:
 
 def sync_books(spark: SparkSession, books_dir: str) -> DataFrame:
     """Load the landed VOUCHER and LEDGER files into a store seeded with the stored books."""
-    store = Store(spark, fresh_path(spark, "store"))
-    store.adopt(books_dir, 0)
+    store = _new_store(spark, books_dir)
     files = _files(spark, books_dir).filter("request IN ('VOUCHER', 'LEDGER')")
     return run_sync(spark, files, store)
 
 
 def sync_masters(spark: SparkSession, books_dir: str) -> DataFrame:
     """All eight kinds of masters after loading every landed master file into a new store."""
-    store = Store(spark, fresh_path(spark, "store"))
-    store.adopt(books_dir)
-    return run_master_sync(spark, _files(spark, books_dir), store)
+    return run_master_sync(spark, _files(spark, books_dir), _new_store(spark, books_dir))
 
 
 def sync_errors(spark: SparkSession, books_dir: str) -> DataFrame:
