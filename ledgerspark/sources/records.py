@@ -37,9 +37,13 @@ def xml_struct(tags, attributes: bool = True, nested: dict | None = None) -> T.S
 
 
 def xml_elements(entity: str) -> Column:
-    """The source text of all elements of one name in column ``text``, in document order."""
-    pattern = rf"(?s)<{entity}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{entity}\s*>)"
-    return F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0))
+    """The source text of all elements of one name in column ``text``, in document order.
+
+    Comments and CDATA sections between records are matched too and left out,
+    so that nothing inside them counts as a record.
+    """
+    pattern = rf"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<{entity}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{entity}\s*>)"
+    return F.filter(F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0)), lambda found: ~found.startswith("<!"))
 
 
 def xml_records(files: DataFrame, entity: str, record: T.StructType, keep=()) -> DataFrame:

@@ -97,6 +97,8 @@ def triage_report(files: DataFrame) -> DataFrame:
 def landed_files(files: DataFrame, request: str, fmt: str | None = None) -> DataFrame:
     """Triaged files of one request type (and optionally one format), all statuses.
 
+    ``files`` that have a status are triaged already and are only filtered.
+
     Parsers explode records only from rows whose ``status`` is ok, by
     guarding the record array rather than filtering the rows: a row filter on
     the status would be pushed below the decoding and repeat it inside the
@@ -105,7 +107,7 @@ def landed_files(files: DataFrame, request: str, fmt: str | None = None) -> Data
     cond = F.col("request") == request
     if fmt is not None:
         cond = cond & (F.col("fmt") == fmt)
-    return triage_responses(files.filter(cond))
+    return files.filter(cond) if "status" in files.columns else triage_responses(files.filter(cond))
 
 
 def is_ok() -> Column:

@@ -119,7 +119,7 @@ def test_full_refresh_reports_drift_removes_vanished_and_refuses_empty(spark, sc
     store.adopt(f"{scratch}/seed", 0)
     # The source still has A (with a new balance) and a new D, but no longer B; it says nothing about "Other".
     snapshot = ledgers_df(spark, [ledger("a", "A", alter_id=2, closing=5), ledger("d", "D", alter_id=3)])
-    got = {r.company: r for r in full_refresh(spark, snapshot, store).collect()}
+    got = {r.company: r for r in full_refresh(spark, {"ledger": snapshot}, store).collect()}
     assert (got["Co"].drifted, got["Co"].removed, got["Co"].stored_after, got["Co"].watermark_after) == (1, 1, 2, 3)
     assert got["Other"].refused and got["Other"].removed == 0 and got["Other"].stored_after == 1
     assert sorted(r.guid for r in store.table("mst_ledger").collect()) == ["a", "c", "d"]
