@@ -19,7 +19,7 @@ from .books import Books
 from .books import scope_company as scope
 from .operators import (
     anomalies, edit_log, einvoice, entries, erp_checks, finance, general_ledger as accounts, hierarchy, inventory, itc,
-    payloads, quality, receivables, sales, search, tax, validation, views,
+    name_repair, payloads, quality, receivables, sales, search, tax, validation, views,
 )
 from .plans import export, merge
 from .plans.store import Store
@@ -456,6 +456,12 @@ def search_text(spark: SparkSession, books_dir: str) -> DataFrame:
     return search.search(b.mst_ledger, b.trn_voucher, "steel", limit=20)
 
 
+def match_orphan_names(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Names in vouchers, drafts and supplier returns without a ledger, each with the most similar ledger name."""
+    b = _books(spark, books_dir)
+    return name_repair.match_orphan_names(name_repair.used_names(b.trn_voucher, b.draft_vouchers, b.supplier_claims), b.mst_ledger)
+
+
 def fuzzy_search(spark: SparkSession, books_dir: str) -> DataFrame:
     """Trigram search for a party name over ledgers and parties."""
     b = _books(spark, books_dir)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.operators import (
-    anomalies, edit_log, einvoice, entries, finance, general_ledger, hierarchy, inventory, itc, quality, receivables, sales,
-    search, tax, validation, views,
+    anomalies, edit_log, einvoice, entries, finance, general_ledger, hierarchy, inventory, itc, name_repair, quality, receivables,
+    sales, search, tax, validation, views,
 )
 from ledgerspark.plans import export, merge
 
@@ -22,6 +22,7 @@ from .conftest import data_root
 from .oracle import diff, duck_connection
 
 CASES = [
+    (jobs.match_orphan_names, name_repair.MATCH_ORPHAN_NAMES_SQL),
     (jobs.sales_by_party, sales.SALES_BY_PARTY_SQL),
     (jobs.sales_summary, sales.SALES_SUMMARY_SQL),
     (jobs.sales_by_item, sales.SALES_BY_ITEM_SQL),
