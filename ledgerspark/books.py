@@ -40,7 +40,7 @@ class Books:
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in ALL_TABLES:
+        if name.startswith("_") or name not in ALL_TABLES and name not in self._tables:
             raise AttributeError(name)
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.books_dir, name)

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from ..books import Books
 from ..operators import payloads, validation
-from ..operators.entries import explode_inventory_entries, explode_ledger_entries
+from ..operators.entries import (
+    explode_bill_allocations, explode_cost_allocations, explode_inventory_entries, explode_ledger_entries,
+)
 
 CHUNK_SIZE = 5000
 # Export aliases for the stored tables and the child tables of vouchers.
@@ -23,7 +25,12 @@ TABLE_ALIASES = {
     "ledgers": "mst_ledger", "groups": "mst_group", "stock_items": "mst_stock_item",
     "voucher_types": "mst_voucher_type", "cost_centres": "mst_cost_center", "vouchers": "trn_voucher",
     "ledger_entries": "ledger_entries", "inventory_entries": "inventory_entries",
+    "cost_allocations": "cost_allocations", "bill_allocations": "bill_allocations",
+    # These exist in the books of a store that has loaded them (Store.books).
+    "units": "mst_unit", "stock_groups": "mst_stock_group", "godowns": "mst_godown", "sync_errors": "sync_errors",
 }
+EXPLODED = {"ledger_entries": explode_ledger_entries, "inventory_entries": explode_inventory_entries,
+            "cost_allocations": explode_cost_allocations, "bill_allocations": explode_bill_allocations}
 BUNDLE_DEFAULT = ("ledgers", "groups", "stock_items", "vouchers", "ledger_entries", "inventory_entries")
 CHILD_LISTS = ("ledger_entries", "inventory_entries", "cost_allocations", "bill_allocations")
 
@@ -31,10 +38,8 @@ CHILD_LISTS = ("ledger_entries", "inventory_entries", "cost_allocations", "bill_
 def export_table(books: Books, alias: str) -> DataFrame:
     """A table by export alias; vouchers are headers only, children are flat tables."""
     name = TABLE_ALIASES.get(alias, alias)
-    if name == "ledger_entries":
-        return explode_ledger_entries(books.trn_voucher)
-    if name == "inventory_entries":
-        return explode_inventory_entries(books.trn_voucher)
+    if name in EXPLODED:
+        return EXPLODED[name](books.trn_voucher)
     df = getattr(books, name)
     if name == "trn_voucher":
         df = df.drop(*CHILD_LISTS)
