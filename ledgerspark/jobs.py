@@ -22,6 +22,7 @@ from .operators import (
     name_repair, payloads, quality, receivables, sales, search, tax, validation, views,
 )
 from .plans import export, merge
+from .plans.nightly import nightly_run as run_nightly
 from .plans.store import Store
 from .plans.sync import newest_errors, voucher_errors
 from .plans.sync import sync_books as run_sync
@@ -631,6 +632,11 @@ def sync_books(spark: SparkSession, books_dir: str) -> DataFrame:
     return run_sync(spark, files, store)
 
 
+def nightly_run(spark: SparkSession, books_dir: str) -> DataFrame:
+    """All landed files loaded into a new store, then each company's key figures from the merged books."""
+    return run_nightly(spark, _files(spark, books_dir), _new_store(spark, books_dir), AS_OF, FY_START)
+
+
 def sync_masters(spark: SparkSession, books_dir: str) -> DataFrame:
     """All eight kinds of masters after loading every landed master file into a new store."""
     return run_master_sync(spark, _files(spark, books_dir), _new_store(spark, books_dir))
