@@ -1,10 +1,12 @@
 """Lines that many documents repeat, found with levelled sorted runs of line hashes.
 
-Every batch of documents adds one run: the hashes of its distinct lines with
-the number of documents that hold each and the largest document id among them,
-sorted by hash.  When a level has ``fanout`` runs, they are merged into one run
-of the next level, so a new batch never rewrites the whole history.  A batch is
-cleaned by an anti-join of its lines with what the runs know.
+Every batch of documents is anti-joined with the runs of the earlier ones.  The
+lines that are new form its own run: their hashes with the number of documents
+that hold each and the largest document id among them, sorted by hash.  So each
+line stands in one run only.  What a batch adds to known lines is kept apart; as
+most lines never return, that is little.  When a level has ``fanout`` runs, they
+are merged into one run of the next level, so a new batch never rewrites the
+whole history.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from .tables import map_batches, pack, save, with_fields
 
 BLANKS = b" \t\n\r\x0b\x0c"
+#: Lines with more than this share of all entries are joined by broadcast: there are at most 10,000 of them.
+COMMON_SHARE = 1e-4
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -53,31 +57,44 @@ class LineRuns:
     def __init__(self, fanout: int = 4):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = []
-
-    def add(self, keys: DataFrame) -> None:
-        """Add the run of a new batch, given its ``line_keys``, and compact the levels that are full."""
-        run = (keys.filter("id is not null").distinct().groupBy("line")
-               .agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("last_id")))
-        run, level = save(run.sortWithinPartitions("line"), "line-run"), 0
+        self.returned: list[DataFrame] = []
+
+    def add(self, keys: DataFrame) -> DataFrame:
+        """Add a new batch, given its ``line_keys``, and compact the levels that are full.
+
+        Returns the batch's new lines, which no earlier batch holds.
+        """
+        batch = (keys.filter("id is not null").distinct().groupBy("line")
+                 .agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("last_id")))
+        if self.levels:
+            batch = save(batch, "batch-lines")
+            known = reduce(DataFrame.unionByName, self._runs()).select("line")
+            self.returned.append(save(batch.join(known, "line", "left_semi"), "returned-lines"))
+            if len(self.returned) > self.fanout:
+                self.returned = [save(_summed(self.returned), "returned-lines")]
+            batch = batch.join(known, "line", "left_anti")
+        new = run = save(batch.sortWithinPartitions("line"), "line-run")
+        level = 0
         while True:
             if level == len(self.levels):
                 self.levels.append([])
             self.levels[level].append(run)
             if len(self.levels[level]) < self.fanout:
-                return
-            run = save(_merged(self.levels[level]).sortWithinPartitions("line"), "line-run")
+                return new
+            merged = reduce(DataFrame.unionByName, self.levels[level])
+            run = save(merged.repartition("line").sortWithinPartitions("line"), "line-run")
             self.levels[level], level = [], level + 1
 
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
     def repeated(self, min_docs: int = 3) -> DataFrame:
-        """Columns ``line`` and ``last_id`` of all lines that at least ``min_docs`` documents hold."""
-        return _merged([run for level in self.levels for run in level]).filter(
-            F.col("docs") >= min_docs).select("line", "last_id")
+        """Columns ``line``, ``docs`` and ``last_id`` of all lines that at least ``min_docs`` documents hold."""
+        return _summed(self._runs() + self.returned).filter(F.col("docs") >= min_docs)
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    if len(runs) == 1:
-        return runs[0]
-    return reduce(DataFrame.unionByName, runs).groupBy("line").agg(
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("line").agg(
         F.sum("docs").alias("docs"), F.max("last_id").alias("last_id"))
 
 
@@ -98,8 +115,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = LineRuns(fanout=max(2, batches - 1))
     for batch in range(batches):
         runs.add(keys.filter(F.col("batch") == batch).select("id", "line"))
-    drops = (keys.join(runs.repeated(min_docs), "line").filter("id < last_id")
-             .groupBy("id").agg(F.collect_set("line").alias("drop")))
+    repeated = save(runs.repeated(min_docs), "repeated-lines")
+    is_common = F.col("docs") > COMMON_SHARE * keys.count()
+    common = F.broadcast(repeated.filter(is_common))
+    held = keys.join(common, "line").unionByName(
+        keys.join(common, "line", "left_anti").join(repeated.filter(~is_common), "line"))
+    drops = held.filter("id < last_id").groupBy("id").agg(F.collect_set("line").alias("drop"))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), pack(docs).alias("row")).join(drops, "id", "left")
     at = docs.columns.index(text_col)
 
