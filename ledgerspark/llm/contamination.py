@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import map_batches
+from .tables import map_batches, save, with_fields
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -69,23 +70,42 @@ def in_order(part: list[str], passage: list[str]) -> float:
     return best / len(part)
 
 
+@dataclass
+class Statistics:
+    """What BM25 must know of all items: their number, mean and greatest length, and how many hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[list[str]]) -> Statistics:
+        sizes = [len(w) for w in texts]
+        return cls(len(sizes), sum(sizes) / max(len(sizes), 1), max(sizes, default=0), Counter(t for w in texts for t in set(w)))
+
+
 class ItemIndex:
-    """A block-max inverted index of test items, given as (id, text)."""
+    """A block-max inverted index of test items, given as (id, text).
+
+    ``known`` are the statistics of all items if these are only some of them.
+    """
 
-    def __init__(self, items: list[tuple], min_score: float):
+    def __init__(self, items: list[tuple], min_score: float, known: Statistics | None = None):
         self.min_score = min_score
         texts = [(key, text, words(text)) for key, text in items]
         texts = [x for x in texts if x[2]]
+        known = known or Statistics.of([w for _, _, w in texts])
         self.ids = [key for key, _, _ in texts]
         self.parts = [self._parts(text) for _, text, _ in texts]
-        self.length = max((len(w) for _, _, w in texts), default=0) + EDITS
-        spread, mean = Counter(t for _, _, w in texts for t in set(w)), sum(len(w) for _, _, w in texts) / max(len(texts), 1)
+        self.length = known.longest + EDITS
+        spread = known.spread
         self.weights: list[dict[str, float]] = []
         postings: dict[str, dict[int, float]] = defaultdict(dict)
         self.needed: set[str] = set()
         for k, (_, _, w) in enumerate(texts):
-            own = {t: math.log(1 + (len(texts) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1)
-                   / (n + K1 * (1 - B + B * len(w) / mean)) for t, n in Counter(w).items()}
+            own = {t: math.log(1 + (known.items - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1)
+                   / (n + K1 * (1 - B + B * len(w) / known.mean)) for t, n in Counter(w).items()}
             total = sum(own.values())
             own = {t: v / total for t, v in own.items()}
             self.weights.append(own)
@@ -165,24 +185,47 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
     starts).  Only the best passage of a document for an item is listed.  Items
     and documents without words match nothing; so do items without id.  The
     items are indexed and sent out in shards of ``shard_items``, so that a
-    benchmark of any size fits into memory.
+    benchmark of any size fits into memory.  Term weights and passages come from
+    the statistics of all items, so the result is the same for any shard size.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     tests = items.select(F.col(f"`{item_id_col}`").alias("item_id"), F.col(f"`{item_text_col}`").alias("text"))
     item_type = tests.schema["item_id"].dataType
     schema = (f"id {rows.schema['id'].dataType.simpleString()}, item_id {item_type.simpleString()}, score double, "
               "question_overlap double, answer_overlap double, first_word long")
-    source = tests.filter("item_id is not null and text is not null").toLocalIterator()
-    result, full = None, True
-    while full:
-        shard = [tuple(r) for r in islice(source, shard_items)]
-        full = len(shard) == shard_items
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(shard, min_score))
-        part = rows.transform(map_batches, _search(index, min_overlap), schema)
+    totals, source = _with_spread(tests)
+    source, result = source.toLocalIterator(), None
+    shard = list(islice(source, shard_items))
+    while shard or result is None:
+        spread = {t: n for row in shard for t, n in zip(row["terms"], row["spread"])}
+        index = ItemIndex([(row["item_id"], row["text"]) for row in shard], min_score, Statistics(*totals, spread))
+        part = rows.transform(map_batches, _search(docs.sparkSession.sparkContext.broadcast(index), min_overlap), schema)
         result = part if result is None else result.unionByName(part)
+        shard = list(islice(source, shard_items))
     return result
 
 
+def _with_spread(tests: DataFrame) -> tuple[tuple[int, float, int], DataFrame]:
+    """Number, mean and greatest length of all items, and the items with their terms and how many items hold each."""
+
+    def run(batches):
+        for batch in batches:
+            found = [words(text) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([list(dict.fromkeys(w)) for w in found], pa.list_(pa.string())),
+                 pa.array(map(len, found), pa.int64())], ["item_id", "text", "terms", "size"])
+
+    split = tests.filter("item_id is not null and text is not null").transform(
+        map_batches, run, with_fields(tests, terms="array<string>", size="long"))
+    split = save(split.filter("size > 0").withColumn("row", F.monotonically_increasing_id()), "benchmark-items")
+    totals = split.agg(F.count("size"), F.coalesce(F.avg("size"), F.lit(0.0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    terms = split.select("row", F.explode("terms").alias("term"))
+    counted = terms.join(terms.groupBy("term").agg(F.count("row").alias("n")), "term").groupBy("row").agg(
+        F.collect_list(F.struct("term", "n")).alias("found"))
+    return tuple(totals), split.select("row", "item_id", "text").join(counted, "row").select(
+        "item_id", "text", F.col("found.term").alias("terms"), F.col("found.n").alias("spread"))
+
+
 def _search(index, min_overlap: float):
     def run(batches):
         for batch in batches:

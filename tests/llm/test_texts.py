@@ -163,8 +163,9 @@ def test_runs_of_several_batches_know_what_one_run_would(spark):
     docs = frame(spark, [(k, "\n".join(f"a line that is long enough {j}" for j in range(k % 5))) for k in range(30)])
     keys, one, many = repeated_lines.line_keys(docs), repeated_lines.LineRuns(), repeated_lines.LineRuns(fanout=2)
     one.add(keys)
+    # Documents of batch k hold the lines 0 to k - 1, so each batch has one new line.
     for k in range(5):
-        many.add(keys.filter(f"id % 5 = {k}"))
+        assert many.add(keys.filter(f"id % 5 = {k}")).count() == min(k, 1)
     assert sorted(map(tuple, one.repeated().collect())) == sorted(map(tuple, many.repeated().collect()))
     assert sum(map(len, many.levels)) == 2
 
@@ -176,9 +177,10 @@ def test_benchmark_passages_are_found_whole_and_changed(spark):
     texts += [f"{texts[0]} {item} {texts[1]}", f"{texts[2]}\n{item.upper()}", item.replace("northern", "southern"),
               f"{texts[3]} {question}", f"{texts[4]} {answer}", " ".join(sorted(item.split()))]
     items = spark.createDataFrame([(7, item), (8, " ".join(made_texts(3, seed=77))), (9, FOX)], "item_id long, text string")
-    for shard in (1, 100):
-        found = contamination.find_benchmark_passages(frame(spark, enumerate(texts)), items, shard_items=shard).collect()
-        assert sorted((r.id, r.item_id) for r in found) == [(40, 7), (41, 7), (42, 7)]
+    found = [sorted(map(tuple, contamination.find_benchmark_passages(
+        frame(spark, enumerate(texts)), items, shard_items=shard).collect())) for shard in (1, 2, 100)]
+    assert [r[:2] for r in found[0]] == [(40, 7), (41, 7), (42, 7)]
+    assert found[0] == found[1] == found[2]
     kept = contamination.drop_contaminated(frame(spark, enumerate(texts)), contamination.find_benchmark_passages(
         frame(spark, enumerate(texts)), items))
     assert kept.count() == len(texts) - 3
