@@ -43,8 +43,9 @@ NOISE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb b
 #: Names of readers' comments, which may be longer than the article.
 COMMENT_NAMES = frozenset(("comment", "comments"))
 #: What may follow or precede a noise name in a compound such as ``cookie-notice`` or ``site-footer``.
-NOISE_ENDS = frozenset("area bar block box buttons container content form inner left links list main menu message overlay page panel "
-                       "post primary right secondary section site slot top bottom unit widget wrap wrapper".split())
+NOISE_ENDS = frozenset("area articles bar block box buttons container content form icons info inner law left links list main menu "
+                       "message overlay page panel policy post posts primary right secondary section site slot stories top bottom "
+                       "unit widget wrap wrapper".split())
 
 #: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset("""
@@ -59,7 +60,12 @@ STOP_WORDS = frozenset("""
     che da dei della di e gli ha i il le nel non per più sono una um uma os as ao com dos em não na no foi het een van dat niet zijn
 """.split())
 
+#: Characters of Chinese and Japanese, which put no spaces between words.
+UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]")
+
 LONG_CHARS = 70
+#: As much text as ``LONG_CHARS``, in characters that stand for syllables or words.
+LONG_UNSPACED = 25
 STOP_SHARE = 0.1
 LINK_SHARE = 0.5
 
@@ -72,13 +78,24 @@ class Block:
     region: int
     within: tuple[int, ...] = ()
     article: bool = False
+    listed: bool = False
     good: bool | None = None
 
     def is_prose(self) -> bool:
-        """Whether the block is long, has enough stop words and is not mostly links."""
+        """Whether the block is long, has enough stop words and is not mostly links.
+
+        Text without spaces is judged by its length and links alone.
+        """
+        if self.is_linked():
+            return False
+        unspaced = len(UNSPACED.findall(self.text))
+        if 2 * unspaced > len(self.text):
+            return unspaced >= LONG_UNSPACED
         words = self.text.lower().split()
-        return (self.linked <= LINK_SHARE * len(self.text) and len(self.text) >= LONG_CHARS
-                and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words))
+        return (len(self.text) >= LONG_CHARS and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words))
+
+    def is_linked(self) -> bool:
+        return self.linked > LINK_SHARE * len(self.text)
 
 
 def is_noise_name(name: str) -> bool:
@@ -105,7 +122,7 @@ def blocks(html: str, cleared: frozenset[int] = frozenset()) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             found.append(Block(text, linked, bool(noise) or own, region, noise + (-1,) * own,
-                               any(o[0] in ("article", "main") for o in opened)))
+                               any(o[0] in ("article", "main") for o in opened), any(o[0] in ("ul", "ol", "dl") for o in opened)))
         parts.clear()
         linked, own = 0, False
 
@@ -163,7 +180,8 @@ def main_text(html: str | None) -> str:
         found = blocks(html or "", cleared)
     marked = any(b.region and not b.noise for b in found)
     for b in found:
-        if b.noise or marked and not b.region or b.linked > LINK_SHARE * len(b.text):
+        # A paragraph of an article may be one link; a list of links is a menu.
+        if b.noise or marked and not b.region or b.is_linked() and (b.listed or not b.region):
             b.good = False
         elif b.is_prose():
             b.good = True

@@ -40,6 +40,24 @@ def test_elements_around_the_article_do_not_reject_it(around):
         assert main_text.main_text(page) == f"Headline {PROSE} {PROSE}", (around, own)
 
 
+def test_a_linked_paragraph_stays_with_its_article_and_a_linked_list_does_not():
+    page = f"""<article><p>{PROSE}</p><p><a href=1>The whole report</a></p><ul><li><a href=2>Next</a></li></ul><p>{PROSE}</p></article>"""
+    assert main_text.main_text(page) == f"{PROSE} The whole report {PROSE}"
+
+
+@pytest.mark.parametrize("name", ["related-posts", "cookie-law-info", "cookie_policy", "social-icons"])
+def test_compound_noise_names(name):
+    assert main_text.main_text(f'<article><p>{PROSE}</p><div class="{name}"><p>{PROSE}</p></div></article>') == PROSE
+
+
+def test_text_without_spaces_is_judged_by_length_and_links():
+    """Made-up Chinese and Japanese sentences."""
+    for prose in ("今天早上城里的人们都在谈论河边那座新桥，因为它终于在多年的等待之后开放了。",
+                  "今朝、町の人々は川のそばの新しい橋について話していました。長い間待っていたからです。"):
+        page = f"<div><a href=1>首页</a> <a href=2>新闻</a></div><h1>新桥</h1><p>{prose}</p><p>{prose}</p><div><a href=3>联系</a></div>"
+        assert main_text.main_text(page) == f"新桥 {prose} {prose}"
+
+
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/"), ("allow", "com", "/fr/")]
 
 
