@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +29,9 @@ from .tables import map_batches
 BLOCK_IDS = 65_536
 #: Cached pieces of text in a worker process; about 150 MB.
 CACHED = 600_000
-OTHER_BLANKS = re.compile(r"[^\S \n]")
+#: Blanks that stand together or at the end, and blanks other than spaces and line breaks.
+UNEVEN = (r"[ \n][ \n]|[ \n]\z|[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+          r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 SINGLE_BLANK = re.compile(r"(?=[ \n]\S)")
 ANY_BLANK = re.compile(r"\s")
 #: How byte-level vocabularies write a space.
@@ -56,6 +58,7 @@ class CachedEncoder:
         # Texts with one of the vocabulary's special tokens are encoded whole.
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
+        self.uneven = "|".join([UNEVEN, *special])
         pieces = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(pieces.values()) + 1, bool)
         self.after_space[[k for piece, k in pieces.items() if piece[0] == SPACE]] = True
@@ -94,44 +97,54 @@ class CachedEncoder:
         self.marks.update(zip(ends, self._encode(ends)))
         self.known.update((x, self.known[word] + self.marks[x[len(word):]]) for x, word in marked.items())
 
-    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text and the end id after them, as little-endian unsigned 32-bit integers."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         for k in range(0, len(texts), 500):
-            parts = [[text] if self.special.search(text) else self._cut(text) for text in (t or "" for t in texts[k:k + 500])]
-            stretches = pa.array(chain.from_iterable(own[1:] for own in parts), pa.large_string()).dictionary_encode()
-            distinct = stretches.dictionary.to_pylist()
-            if len(self.known) > CACHED // 2:
-                self.known, self.older = {}, self.known
-            new = set(distinct) - self.known.keys()
-            again = new & self.older.keys()
-            self.known.update((x, self.older[x]) for x in again)
-            self._learn(new - again)
-            # A table of ids with an entry for each distinct stretch, each text's beginning, and the end.
-            table = [*map(self.known.__getitem__, distinct), *self._encode([own[0] for own in parts]), np.array([end_id], "<u4")]
-            sizes = np.fromiter(map(len, table), np.int64, len(table))
-            sizes[:-1] //= 4
-            entries = np.empty(len(stretches) + 2 * len(parts), np.int64)
-            ends = np.cumsum([len(own) + 1 for own in parts])
-            first = np.concatenate([[0], ends[:-1]])
-            inner = np.ones(len(entries), bool)
-            inner[first] = inner[ends - 1] = False
-            entries[first] = len(distinct) + np.arange(len(parts))
-            entries[ends - 1] = len(table) - 1
-            entries[inner] = stretches.indices.to_numpy(zero_copy_only=False)
-            counts = sizes[entries]
-            done = np.cumsum(counts)
-            start = (np.cumsum(sizes) - sizes)[entries]
-            ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(start - done + counts, counts) + np.arange(done[-1])]
-            yield from np.split(ids, done[ends[:-1] - 1])
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        """The text's stretches; all but the first are without the space before them."""
-        parts = text.replace("\n", " \n").split(" ")
-        if "" in parts or "\n" in parts or OTHER_BLANKS.search(text):
-            first, *rest = SINGLE_BLANK.split(text)
-            parts = [first, *[x[1:] if x[0] == " " else x for x in rest]]
-        return parts
+            some = texts[k:k + 500]
+            uneven = pc.match_substring_regex(some, self.uneven)
+            even = pc.split_pattern(pc.replace_substring(some.filter(pc.invert(uneven)), "\n", " \n"), " ")
+            cut = pa.array(map(self._cut, some.filter(uneven).to_pylist()), even.type)
+            found = {False: self._join(even, end_id), True: self._join(cut, end_id)}
+            for which in uneven.to_pylist():
+                yield next(found[which])
+
+    def _join(self, parts: pa.ListArray, end_id: int) -> Iterator[np.ndarray]:
+        """The ids of texts that are given as their stretches."""
+        if not len(parts):
+            return
+        flat, ends = parts.flatten(), np.cumsum(pc.list_value_length(parts).to_numpy())
+        starts = np.concatenate([[0], ends[:-1]])
+        inner = np.ones(len(flat), bool)
+        inner[starts] = False
+        stretches = flat.filter(pa.array(inner)).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > CACHED // 2:
+            self.known, self.older = {}, self.known
+        new = set(distinct) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((x, self.older[x]) for x in again)
+        self._learn(new - again)
+        # A table of ids with an entry for each distinct stretch, each text's beginning, and the end.
+        table = [*map(self.known.__getitem__, distinct), *self._encode(flat.take(pa.array(starts)).to_pylist()),
+                 np.array([end_id], "<u4").tobytes()]
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        entries = np.empty(len(flat), np.int64)
+        entries[starts] = len(distinct) + np.arange(len(parts))
+        entries[inner] = stretches.indices.to_numpy(zero_copy_only=False)
+        entries = np.insert(entries, ends, len(table) - 1)
+        counts = sizes[entries]
+        done = np.cumsum(counts)
+        start = (np.cumsum(sizes) - sizes)[entries]
+        ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(start - done + counts, counts) + np.arange(done[-1])]
+        yield from np.split(ids, done[ends[:-1] + np.arange(len(parts) - 1)])
+
+    def _cut(self, text: str) -> list[str]:
+        """The stretches of a text with any blanks; all but the first are without the space before them."""
+        if self.special.search(text):
+            return [text]
+        first, *rest = SINGLE_BLANK.split(text)
+        return [first, *[x[1:] if x[0] == " " else x for x in rest]]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = None, id_col: str = "doc_id",
@@ -163,7 +176,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = N
 
         for batch in batches:
             id_kind = batch.schema.types[0]
-            for key, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist(), end_id)):
+            for key, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1), end_id)):
                 ids.append(key)
                 held.append(found)
                 lengths.append(len(found))
