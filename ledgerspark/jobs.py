@@ -424,6 +424,31 @@ def view_page(spark: SparkSession, books_dir: str) -> DataFrame:
     return page.select("page_pos", "company", "guid", "date", "voucher_type", "total_amount")
 
 
+def view_next_page(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The 1,000 rows of the sales view, by date, that follow the first 1,000, found from the last key shown."""
+    sales_view = views.v_sales_summary(_books(spark, books_dir).trn_voucher).select(
+        "company", "guid", "date", "voucher_type", "total_amount")
+    shown = views.page_end(views.next_page(sales_view, limit=1000))
+    return views.next_page(sales_view, shown, limit=1000)
+
+
+def party_net_bills(spark: SparkSession, books_dir: str) -> DataFrame:
+    """What each party owes and is owed at the year's end, and the difference that could be set off."""
+    views.register_views(_books(spark, books_dir), AS_OF)
+    views.register_functions(spark)
+    return spark.sql(PARTY_NET_BILLS_QUERY, args={"as_of": AS_OF})
+
+
+PARTY_NET_BILLS_QUERY = """
+SELECT company, party, CAST(coalesce(r.amount, 0) AS DECIMAL(18,4)) AS receivable,
+       CAST(coalesce(p.amount, 0) AS DECIMAL(18,4)) AS payable,
+       CAST(coalesce(r.amount, 0) - coalesce(p.amount, 0) AS DECIMAL(18,4)) AS net
+FROM (SELECT company, party, sum(amount) AS amount FROM open_bills('Sales', CAST(:as_of AS DATE)) GROUP BY ALL) AS r
+FULL JOIN (SELECT company, party, sum(amount) AS amount FROM open_bills('Purchase', CAST(:as_of AS DATE)) GROUP BY ALL) AS p
+USING (company, party)
+WHERE company IS NOT NULL AND party IS NOT NULL
+"""
+
 SCOPED_COMPANY = "Neelkanth Polymers LLP"
 
 

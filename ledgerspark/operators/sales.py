@@ -100,10 +100,11 @@ GROUP BY 1, 2
 """
 
 
-def purchases_summary(vouchers: DataFrame, start, end, group_by=("month", "party")) -> DataFrame:
-    """Live Purchase total and count per month (key 'YYYY-MM-01') and/or per party."""
+def purchases_summary(vouchers: DataFrame, start, end, group_by="day") -> DataFrame:
+    """Live Purchase total and count per day, month (key 'YYYY-MM-01') or party, or several of these."""
     kinds = [group_by] if isinstance(group_by, str) else list(group_by)
     keys = {
+        "day": F.date_format("date", "yyyy-MM-dd"),
         "month": F.date_format(F.trunc("date", "month"), "yyyy-MM-dd"),
         "party": F.coalesce(F.col("party_ledger"), F.lit("")),
     }

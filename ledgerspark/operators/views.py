@@ -139,6 +139,86 @@ FROM (""" + V_SALES_SUMMARY_SQL + """) ORDER BY guid LIMIT 1000 OFFSET 1000
 """
 
 
+def next_page(view: DataFrame, after: tuple[list, int] | None = None, limit: int = DEFAULT_ROWS,
+              order_by=("date", "company", "guid")) -> DataFrame:
+    """The page of a view that follows ``after``, the ``page_end`` of the page before it.
+
+    Unlike an offset, this reads nothing before the last key again: the bound
+    on the first column reaches the Parquet scan, so late pages cost as much as
+    early ones.  Nulls sort first.  Rows with equal keys may be split between
+    pages; none is lost or repeated.
+    """
+    skip = 0
+    if after:
+        values, skip = after
+        later = F.lit(True)
+        for name, value in reversed(list(zip(order_by, values, strict=True))):
+            column = F.col(name)
+            more = column.isNotNull() if value is None else column > F.lit(value)
+            later = F.coalesce(more, F.lit(False)) | (column.eqNullSafe(F.lit(value)) & later)
+        if values[0] is not None:
+            view = view.filter(F.col(order_by[0]) >= F.lit(values[0]))
+        view = view.filter(later)
+    # The hash puts rows with equal keys in the same order each time.
+    return view.orderBy(*order_by, F.xxhash64(*view.columns)).offset(skip).limit(limit)
+
+
+def page_end(page: DataFrame, after: tuple[list, int] | None = None, order_by=("date", "company", "guid")
+             ) -> tuple[list, int] | None:
+    """Where a page ends: its last key and how many rows with this key have been shown; ``after`` if it is empty."""
+    last = (page.groupBy(*order_by).agg(F.count(F.lit(1)).alias("n_shown"))
+            .orderBy(*[F.col(c).desc_nulls_last() for c in order_by]).first())
+    if last is None:
+        return after
+    *values, shown = last
+    return values, shown + (after[1] if after and after[0] == values else 0)
+
+
+VIEW_NEXT_PAGE_SQL = """
+SELECT company, guid, date, voucher_type, total_amount
+FROM (""" + V_SALES_SUMMARY_SQL + """) ORDER BY date NULLS FIRST, company NULLS FIRST, guid NULLS FIRST LIMIT 1000 OFFSET 1000
+"""
+
+#: Reports with parameters, as SQL table functions over the registered tables.
+TABLE_FUNCTIONS = {
+    "open_bills": """(bill_type STRING, as_of DATE)
+RETURNS TABLE (company STRING, guid STRING, party STRING, date DATE, voucher_number STRING, amount DECIMAL(18,4), overdue_days INT)
+RETURN SELECT company, guid, party_ledger, date, voucher_number, CAST(total_amount AS DECIMAL(18,4)),
+              greatest(datediff(open_bills.as_of, date), 0)
+       FROM trn_voucher
+       WHERE NOT is_cancelled AND NOT is_void AND voucher_type = open_bills.bill_type AND date <= open_bills.as_of""",
+    "ledger_movement": """(first_day DATE, last_day DATE)
+RETURNS TABLE (company STRING, ledger STRING, amount DECIMAL(18,4), postings BIGINT)
+RETURN SELECT company, e.ledger_name, CAST(sum(e.amount) AS DECIMAL(18,4)), count(*)
+       FROM trn_voucher LATERAL VIEW explode(ledger_entries) AS e
+       WHERE NOT is_cancelled AND NOT is_void AND date BETWEEN ledger_movement.first_day AND ledger_movement.last_day
+       GROUP BY company, e.ledger_name""",
+}
+
+
+def register_functions(spark: SparkSession) -> list[str]:
+    """Make the reports of ``TABLE_FUNCTIONS`` callable in SQL, after ``register_views``.
+
+    ``SELECT * FROM open_bills('Sales', DATE '2026-03-31')`` can be filtered
+    and joined like a table; the query and the report are optimized together.
+    """
+    for name, definition in TABLE_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+    return list(TABLE_FUNCTIONS)
+
+
+PARTY_NET_BILLS_SQL = """
+WITH b AS (SELECT company, party_ledger AS party, voucher_type, total_amount FROM trn_voucher
+           WHERE NOT is_cancelled AND NOT is_void AND voucher_type IN ('Sales', 'Purchase')
+             AND date <= DATE '2026-03-31' AND party_ledger IS NOT NULL AND company IS NOT NULL)
+SELECT company, party,
+       CAST(coalesce(sum(total_amount) FILTER (voucher_type = 'Sales'), 0) AS DECIMAL(18,4)) AS receivable,
+       CAST(coalesce(sum(total_amount) FILTER (voucher_type = 'Purchase'), 0) AS DECIMAL(18,4)) AS payable,
+       CAST(coalesce(sum(CASE voucher_type WHEN 'Sales' THEN total_amount ELSE -total_amount END), 0) AS DECIMAL(18,4)) AS net
+FROM b GROUP BY 1, 2
+"""
+
+
 def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, limit: int = DEFAULT_ROWS) -> DataFrame:
     """Run a read-only query over the registered tables and views, capped at 5,000 rows.
 

@@ -1,15 +1,15 @@
 """Sinks: CSV and JSON Lines exports, the table bundle, rendered reports, import envelopes.
 
 Every writer is a distributed Spark write into a fresh folder (one file per
-task, at most ``chunk_size`` rows per file); row counts come from reading
-the written data back, so they count what is actually on disk.
+task; exports split them after ``chunk_size`` rows).  Rows are counted while they
+are written, so nothing is read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +69,21 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observer that counts its rows while they are written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def export_csv(df: DataFrame, path: str, columns=None, where=None, limit=None, chunk_size: int = CHUNK_SIZE) -> int:
-    """Write a projected, filtered table as CSV with a header; returns the rows written."""
-    out = _as_text(_select(df, columns, where, limit))
+    """Write a projected, filtered table as CSV with a header; returns the rows written.
+
+    A file holds at most ``chunk_size`` rows; 0 sets no limit.
+    """
+    out, seen = _counted(_as_text(_select(df, columns, where, limit)))
     (out.write.option("header", True).option("maxRecordsPerFile", chunk_size).option("escape", '"')
      .mode("errorifexists").csv(path))
-    return read_csv_export(df.sparkSession, path, out.columns).count()
+    return seen.get.get("rows", 0)
 
 
 # Marks a quoted empty field while reading, so that "" reads back as empty
@@ -92,10 +101,10 @@ def read_csv_export(spark: SparkSession, path: str, columns) -> DataFrame:
 
 def export_json(df: DataFrame, path: str, columns=None, where=None, limit=None, chunk_size: int = CHUNK_SIZE) -> int:
     """Write JSON Lines with decimals as strings and nulls kept; returns the rows written."""
-    out = _as_text(_select(df, columns, where, limit))
+    out, seen = _counted(_as_text(_select(df, columns, where, limit)))
     (out.write.option("ignoreNullFields", False).option("maxRecordsPerFile", chunk_size)
      .mode("errorifexists").json(path))
-    return read_json_export(df.sparkSession, path, out.columns).count()
+    return seen.get.get("rows", 0)
 
 
 def read_json_export(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -108,7 +117,7 @@ def export_bundle(books: Books, path: str, tables=BUNDLE_DEFAULT) -> DataFrame:
     spark = books.spark
     counts = []
     for alias in tables:
-        counts.append((alias, export_csv(export_table(books, alias), f"{path}/{alias}")))
+        counts.append((alias, export_csv(export_table(books, alias), f"{path}/{alias}", chunk_size=0)))
     manifest = spark.createDataFrame(counts, "table_alias string, row_count long")
     manifest.coalesce(1).write.option("header", True).mode("errorifexists").csv(f"{path}/_manifest")
     return spark.read.option("header", True).schema("table_alias string, row_count long").csv(f"{path}/_manifest")
@@ -125,17 +134,18 @@ def write_report(df: DataFrame, path: str, fmt: str) -> int:
     """Write one report as JSON Lines, CSV or HTML rows; returns the rows written."""
     spark = df.sparkSession
     if fmt == "json":
-        return export_json(df, path)
+        return export_json(df, path, chunk_size=0)
     if fmt == "csv":
-        return export_csv(df, path)
+        return export_csv(df, path, chunk_size=0)
     if fmt == "html":
         # The document is _head, then the row files in any order, then _tail.
         header = "<table><thead><tr>" + "".join(f"<th>{c}</th>" for c in df.columns) + "</tr></thead><tbody>"
         for part, text in (("_head", header), ("_tail", "</tbody></table>")):
             spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
                 f"{path}/{part}")
-        html_rows(df).write.mode("errorifexists").text(f"{path}/rows")
-        return spark.read.text(f"{path}/rows").count()
+        rows, seen = _counted(html_rows(df))
+        rows.write.mode("errorifexists").text(f"{path}/rows")
+        return seen.get.get("rows", 0)
     raise ValueError(f"unknown report format {fmt!r}")
 
 

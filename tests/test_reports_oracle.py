@@ -82,6 +82,8 @@ CASES = [
     (jobs.v_stock_summary, views.V_STOCK_SUMMARY_SQL),
     (jobs.v_party_position, views.V_PARTY_POSITION_SQL),
     (jobs.view_page, views.VIEW_PAGE_SQL),
+    (jobs.view_next_page, views.VIEW_NEXT_PAGE_SQL),
+    (jobs.party_net_bills, views.PARTY_NET_BILLS_SQL),
     (jobs.scope_company, views.SCOPE_COMPANY_SQL),
     (jobs.adhoc_sql, jobs.ADHOC_SQL),
     (jobs.search_text, search.SEARCH_SQL),

@@ -194,6 +194,40 @@ def test_view_page_past_the_end_is_empty(spark):
     assert views.view_page(views.v_sales_summary(v), limit=3, offset=9).count() == 0
 
 
+def test_next_pages_give_every_row_once_whatever_ties_and_nulls(spark):
+    from ledgerspark.operators import views
+    days = [None, None, "2025-04-01", "2025-04-01", "2025-04-01", "2025-04-02", "2025-04-03"]
+    rows = [(day, company, f"g{k // 3}", k % 2) for k, day in enumerate(days) for company in (None, "A", "A")]
+    view = spark.createDataFrame(rows, "date string, company string, guid string, extra int").repartition(3)
+    for limit in (1, 4, 100):
+        end, shown = None, []
+        while page := (df := views.next_page(view, end, limit)).collect():
+            assert len(page) <= limit
+            shown += map(tuple, page)
+            end = views.page_end(df, end)
+        assert sorted(map(repr, shown)) == sorted(map(repr, rows))
+        assert [(r[0] or "", r[1] or "", r[2]) for r in shown] == sorted((r[0] or "", r[1] or "", r[2]) for r in rows)
+
+
+def test_reports_as_table_functions(spark):
+    from ledgerspark.operators import views
+    vouchers_df(spark, [
+        voucher("a", total=10, entries=[("Cash", 10), ("Sales", -10)]), voucher("b", total=5, entries=[("Cash", 5)]),
+    ]).createOrReplaceTempView("trn_voucher")
+    assert views.register_functions(spark) == ["open_bills", "ledger_movement"]
+    days = "DATE '1900-01-01', DATE '2100-01-01'"
+    found = views.adhoc_sql(spark, f"SELECT ledger, amount, postings FROM ledger_movement({days}) WHERE ledger = 'Cash'")
+    assert [tuple(r) for r in found.collect()] == [("Cash", D(15), 2)]
+    assert views.adhoc_sql(spark, "SELECT * FROM open_bills('Sales', DATE '1900-01-01')").count() == 0
+
+
+def test_purchases_by_day(spark):
+    from ledgerspark.operators import sales
+    v = vouchers_df(spark, [voucher(g, total=n) for g, n in (("a", 10), ("b", 5))]).withColumn("voucher_type", F.lit("Purchase"))
+    day = v.select(F.date_format("date", "yyyy-MM-dd")).first()[0]
+    assert [tuple(r)[1:] for r in sales.purchases_summary(v, day, day).collect()] == [("day", day, D(15), 2)]
+
+
 def test_validate_ledgers_trims_before_matching(spark):
     drafts = spark.createDataFrame([(1, "Co", "  Cash ", "Nowhere", "0"), (2, "Co", " ", None, None)],
                                    "draft_id long, company string, name string, parent_group string, "
