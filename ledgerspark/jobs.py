@@ -546,9 +546,13 @@ def triage_responses(spark: SparkSession, books_dir: str) -> DataFrame:
     return triage.triage_report(_files(spark, books_dir))
 
 
-def ingest_ledgers(spark: SparkSession, books_dir: str) -> DataFrame:
-    """Typed ledgers from landed LEDGER exports."""
-    return masters.ingest_ledgers(_files(spark, books_dir)).select(*masters.LEDGER_COLUMNS)
+def ingest_ledgers(spark: SparkSession, books_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Typed ledgers from landed LEDGER exports; rejects and unreadable amounts go to the table at ``errors_path``."""
+    path = fresh_path(spark, "ledger-records")
+    masters.ledger_records(_files(spark, books_dir)).write.parquet(path)
+    records = spark.read.parquet(path)
+    masters.ledger_errors(records).write.mode("append").parquet(errors_path or fresh_path(spark, "sync-errors"))
+    return masters.typed_ledgers(records).select(*masters.LEDGER_COLUMNS)
 
 
 def ingest_groups(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -591,16 +595,23 @@ def godown_summary(spark: SparkSession, books_dir: str) -> DataFrame:
     return masters.godown_summary(_files(spark, books_dir))
 
 
-def ingest_vouchers_xml(spark: SparkSession, books_dir: str) -> DataFrame:
-    """Accepted vouchers of landed XML exports with child counts."""
-    accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "xml")
-    return vouchers.voucher_record_summary(accepted, cost=True)
+def _accepted_vouchers(spark: SparkSession, books_dir: str, fmt: str, errors_path: str | None) -> DataFrame:
+    """Parse the files once, append the rejected records to the errors table and return the accepted ones."""
+    records = fresh_path(spark, "voucher-records")
+    vouchers.mark_vouchers(_files(spark, books_dir), fmt).write.parquet(records)
+    accepted, rejected = vouchers.split_vouchers(spark.read.parquet(records))
+    rejected.write.mode("append").parquet(errors_path or fresh_path(spark, "sync-errors"))
+    return accepted
 
 
-def ingest_vouchers_json(spark: SparkSession, books_dir: str) -> DataFrame:
-    """Accepted vouchers of landed JSON exports with child counts."""
-    accepted, _ = vouchers.ingest_vouchers(_files(spark, books_dir), "json")
-    return vouchers.voucher_record_summary(accepted, cost=False)
+def ingest_vouchers_xml(spark: SparkSession, books_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Accepted vouchers of landed XML exports with child counts; rejected records go to the table at ``errors_path``."""
+    return vouchers.voucher_record_summary(_accepted_vouchers(spark, books_dir, "xml", errors_path), cost=True)
+
+
+def ingest_vouchers_json(spark: SparkSession, books_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Accepted vouchers of landed JSON exports with child counts; rejected records go to the table at ``errors_path``."""
+    return vouchers.voucher_record_summary(_accepted_vouchers(spark, books_dir, "json", errors_path), cost=False)
 
 
 def ingest_day_book(spark: SparkSession, books_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ KEEP = ("file_id", "company", "landed_at")
 
 def _records(files: DataFrame, request: str, entity: str, tags) -> DataFrame:
     recs = entity_records(landed_files(files, request), entity, ["GUID", "NAME", "ALTERID", *tags], KEEP)
-    return recs.filter(F.col("ALTERID").isNull() | fx.is_integer(F.col("ALTERID")))
+    return recs.filter(_versioned())
+
+
+def _versioned():
+    return F.col("ALTERID").isNull() | fx.is_integer(F.col("ALTERID"))
 
 
 def _head(c=F.col):
@@ -34,12 +38,29 @@ def _warnings(*pairs):
                               for tag in pairs]), lambda x: x.isNotNull())
 
 
+def ledger_records(files: DataFrame) -> DataFrame:
+    """All LEDGER records as raw text, those that cannot be loaded included."""
+    return entity_records(landed_files(files, "LEDGER"), "LEDGER", [
+        "GUID", "NAME", "ALTERID", "PARENT", "OPENINGBALANCE", "CLOSINGBALANCE", "ISREVENUE", "AFFECTSGROSSPROFIT",
+        "GSTIN", "LEDMAILINGNAME"], KEEP)
+
+
+def ledger_errors(records: DataFrame) -> DataFrame:
+    """Rows for the errors table: ``ledger_records`` that were rejected, and amounts of the others that were read as 0."""
+    reasons = F.when(_versioned(), _warnings("OPENINGBALANCE", "CLOSINGBALANCE")).otherwise(F.array(F.lit("bad_alter_id")))
+    return records.select(F.lit("ledger").alias("entity_type"), "file_id", "record_no", F.col("GUID").alias("record_guid"),
+                          F.explode(reasons).alias("reason"), F.col("landed_at").alias("created_at"))
+
+
 def ingest_ledgers(files: DataFrame) -> DataFrame:
     """LEDGER records with signed balances; ``parse_warnings`` lists amounts read as 0."""
-    r = _records(files, "LEDGER", "LEDGER", ["PARENT", "OPENINGBALANCE", "CLOSINGBALANCE", "ISREVENUE",
-                                             "AFFECTSGROSSPROFIT", "GSTIN", "LEDMAILINGNAME"])
+    return typed_ledgers(ledger_records(files))
+
+
+def typed_ledgers(records: DataFrame) -> DataFrame:
+    """The ``ledger_records`` that can be loaded, typed; see ``ingest_ledgers``."""
     c = F.col
-    return r.select(*_head(), c("PARENT").alias("parent_group"),
+    return records.filter(_versioned()).select(*_head(), c("PARENT").alias("parent_group"),
                     fx.amount(c("OPENINGBALANCE")).alias("opening_balance"),
                     fx.amount(c("CLOSINGBALANCE")).alias("closing_balance"),
                     fx.boolean(c("ISREVENUE")).alias("is_revenue"),

@@ -7,13 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from ledgerspark import jobs
 from ledgerspark.operators.erp_checks import latest_files
 from ledgerspark.operators.tax import einvoice_summary
 from ledgerspark.operators.views import adhoc_sql
 from ledgerspark.plans import merge
 from ledgerspark.plans.store import Store
 from ledgerspark.plans.sync import sync_books
-from ledgerspark.session import shared_dir
+from ledgerspark.session import fresh_path, shared_dir
 from ledgerspark.sources.masters import ingest_ledgers
 from ledgerspark.sources.reports import ingest_import_results, ingest_outstanding_bills
 from ledgerspark.sources.returns import ingest_gstr1
@@ -44,6 +45,19 @@ def test_all_records_of_all_messages_and_envelopes_are_read(spark):
     assert {r.parent_group for r in ingest_ledgers(files).filter("file_id = 0").collect()} == {"Cash & Bank"}
 
 
+def test_ingest_jobs_store_rejected_records_and_unreadable_amounts(spark):
+    root = fresh_path(spark, "landed-test")
+    odd = ledger("b").replace("<ALTERID>1<", "<ALTERID>one<"), ledger("c").replace("<PARENT>", "<OPENINGBALANCE>1,0</OPENINGBALANCE><PARENT>")
+    dated = "<VOUCHER><GUID>{}</GUID><DATE>{}</DATE></VOUCHER>"
+    files = landed(spark, f"<ENVELOPE>{ledger('a')}{''.join(odd)}</ENVELOPE>").unionByName(landed(
+        spark, f"<ENVELOPE>{dated.format('v', '20250401')}{dated.format('w', 'soon')}</ENVELOPE>", request="VOUCHER"))
+    files.write.parquet(f"{root}/export_files.parquet")
+    assert [r.name for r in jobs.ingest_ledgers(spark, root, f"{root}/errors").orderBy("name").collect()] == ["a", "c"]
+    assert [r.guid for r in jobs.ingest_vouchers_xml(spark, root, f"{root}/errors").collect()] == ["v"]
+    found = {(r.entity_type, r.record_no, r.record_guid) for r in spark.read.parquet(f"{root}/errors").collect()}
+    assert found == {("ledger", 2, "g-b"), ("ledger", 3, "g-c"), ("voucher", 2, "w")}
+
+
 def test_bills_are_found_at_any_depth(spark):
     bill = "<BILL><DATE>20250401</DATE><BILLNUMBER>7</BILLNUMBER></BILL>"
     files = landed(spark, f"<ENVELOPE><BODY><DATA><COLLECTION>{bill}{bill}</COLLECTION></DATA></BODY></ENVELOPE>", request="BILLS")

@@ -145,6 +145,17 @@ def test_detect_deletions_refuses_an_empty_snapshot(spark):
     assert got["Other"].refused and got["Other"].missing == 0 and got["Other"].missing_guids == []
 
 
+def test_deletions_are_found_in_the_buckets_that_differ(spark):
+    stored = [(f"C{k % 3}", f"g{k}") for k in range(300)] + [("C0", None), ("C0", "g0"), (None, "x")]
+    source = [row for row in stored if row[1] not in ("g4", "g9")] + [("C1", "new"), ("C2", "g2")]
+    stored, source = (spark.createDataFrame(rows, "company string, guid string") for rows in (stored, source))
+    assert quality.differing_buckets(stored, stored).count() == 0
+    assert 1 <= quality.differing_buckets(stored, source).count() <= 4
+    got = {r.company: (r.stored, r.in_source, r.missing_guids) for r in quality.detect_deletions(stored, source).collect()}
+    # A key without guid is in no source; rows without company belong to no snapshot, so nothing is reported for them.
+    assert got == {"C0": (102, 100, ["g9"]), "C1": (100, 99, ["g4"]), "C2": (100, 100, []), None: (1, 0, [])}
+
+
 def test_gstr1_heads_party_line_and_whole_word_cess(spark):
     from ledgerspark.operators import tax
     v = vouchers_df(spark, [
