@@ -72,7 +72,7 @@ def trial_balance_postings(ledgers: DataFrame, vouchers: DataFrame, start, end)
     ).withColumnRenamed("ledger_name", "name"))
     master = latest_by_name(ledgers).select("company", "name", F.col("guid").alias("pick"))
     sums = sums.join(master, ["company", "name"])
-    out = (ledgers.join(sums, (ledgers.guid == sums.pick), "left")
+    out = (ledgers.join(sums, (ledgers.company == sums.company) & (ledgers.guid == sums.pick), "left")
            .select(ledgers.company, ledgers.guid, ledgers.name.alias("ledger_name"),
                    money(ledgers.opening_balance + F.coalesce(sums.before, zero())).alias("opening"),
                    F.coalesce(sums.p_debit, zero()).alias("period_debit"),

@@ -83,7 +83,7 @@ def balance_by_primary_group(ledgers: DataFrame, groups: DataFrame) -> DataFrame
     (company, group name) after duplicate group names are reduced.
     """
     roots = group_hierarchy(groups)
-    named = (roots.join(groups.select("guid", "alter_id"), "guid")
+    named = (roots.join(groups.select("company", "guid", "alter_id"), ["company", "guid"])
              .groupBy("company", "name")
              .agg(F.max_by("root", F.struct("alter_id", "guid")).alias("root")))
     joined = ledgers.join(named.withColumnRenamed("name", "parent_group"),

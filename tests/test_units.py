@@ -232,6 +232,14 @@ def test_reports_as_table_functions(spark):
     assert views.adhoc_sql(spark, "SELECT * FROM open_bills('Sales', DATE '1900-01-01')").count() == 0
 
 
+def test_companies_may_share_guids(spark):
+    from ledgerspark.operators import finance
+    v = vouchers_df(spark, [voucher("a", entries=[("Cash", 10)])])
+    ledgers = ledgers_df(spark, [ledger("same", "Cash"), ledger("same", "Bank", company="Other")])
+    found = finance.trial_balance_postings(ledgers, v, "2025-04-01", "2026-03-31")
+    assert {r.company: r.period_debit for r in found.collect()} == {"Co": D(10), "Other": D(0)}
+
+
 def test_purchases_by_day(spark):
     from ledgerspark.operators import sales
     v = vouchers_df(spark, [voucher(g, total=n) for g, n in (("a", 10), ("b", 5))]).withColumn("voucher_type", F.lit("Purchase"))
