@@ -1,9 +1,10 @@
 """Ledger names that no master has, each with the most similar one that exists.
 
-Names are compared by their character trigrams.  Comparing every unknown name
-with every ledger is avoided by a prefix filter: when both names list their
-trigrams from rare to common, two names can only be similar enough if they
-share one of the first few.  Only such pairs are compared in full.
+Names are compared by their character trigrams, every unknown name with every
+ledger of its company.  At a low threshold no filter leaves out many of these
+pairs, so no row is made for a pair.  Unknown names and ledgers are cut into
+blocks, every two blocks of a company meet in one group, and there the shared
+trigrams are counted from lists of the ledgers that have each trigram.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trigrams
 
+#: Names in a block, on average: what one group holds at once of either side.
+BLOCK_NAMES = 5000
+
 
 def used_names(vouchers: DataFrame, drafts: DataFrame, claims: DataFrame) -> DataFrame:
     """(company, name, uses): how often each party and posting name occurs; blank names are left out."""
@@ -24,14 +28,37 @@ def used_names(vouchers: DataFrame, drafts: DataFrame, claims: DataFrame) -> Dat
             .groupBy("company", "name").agg(F.count(F.lit(1)).alias("uses")))
 
 
-def _prefixes(names: DataFrame, common: DataFrame, threshold: float) -> DataFrame:
-    """(company, name, gram): the rarest trigrams of each name, one of which any name above the threshold shares."""
-    grams = names.select("company", "name", F.explode(trigrams(F.col("name"))).alias("gram"))
-    ordered = (grams.join(common, ["company", "gram"], "left").groupBy("company", "name")
-               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram"))).alias("grams")))
-    needed = F.size("grams") - F.floor(F.size("grams") * threshold).cast("int")
-    return ordered.select("company", "name", F.explode(F.slice("grams", F.lit(1), needed)).alias("g")).select(
-        "company", "name", "g.gram")
+def _closest(threshold: float):
+    """A function for two blocks of a company: the ledger closest to each unknown name, or null."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def closest(unknown: pa.Table, ledgers: pa.Table) -> pa.Table:
+        # Of equally similar ledgers the first one counts, which is the smallest name.
+        ledgers = ledgers.sort_by("name")
+        grams = pa.chunked_array([*ledgers["grams"].chunks, *unknown["grams"].chunks], ledgers["grams"].type).combine_chunks()
+        sizes = pc.list_value_length(grams).to_numpy(zero_copy_only=False)
+        ends, n = np.cumsum(sizes), len(ledgers)
+        codes = grams.flatten().dictionary_encode()
+        kinds, codes = len(codes.dictionary), codes.indices.to_numpy()
+        cut = ends[n - 1] if n else 0
+        # The ledgers with trigram g are having[first[g]:first[g + 1]].
+        having = np.repeat(np.arange(n), sizes[:n])[np.argsort(codes[:cut], kind="stable")]
+        first = np.concatenate([[0], np.cumsum(np.bincount(codes[:cut], minlength=kinds))]).tolist()
+        best, scores = np.zeros(len(unknown), np.int64), np.zeros(len(unknown))
+        for k in range(len(unknown) if n else 0):
+            own = codes[ends[n + k] - sizes[n + k]:ends[n + k]].tolist()
+            shared = np.bincount(np.concatenate([having[first[g]:first[g + 1]] for g in own]), minlength=n)
+            score = shared / (sizes[:n] + len(own) - shared)
+            best[k] = score.argmax()
+            scores[k] = score[best[k]]
+        missing = scores <= threshold
+        return pa.table({
+            "company": unknown["company"], "name": unknown["name"], "uses": unknown["uses"],
+            "ledger": ledgers["name"].take(pa.array(best, mask=missing)), "score": pa.array(scores, mask=missing)})
+
+    return closest
 
 
 def match_orphan_names(used: DataFrame, ledgers: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -40,19 +67,28 @@ def match_orphan_names(used: DataFrame, ledgers: DataFrame, threshold: float = 0
     The suggestion is the company's ledger name with the highest trigram
     similarity above ``threshold``, of equal ones the smallest; null if there is none.
     """
-    known = ledgers.select("company", "name").filter("name is not null").distinct()
+    known = ledgers.select("company", "name").filter("company is not null and name is not null").distinct()
     orphans = used.join(known, ["company", "name"], "left_anti")
-    common = known.select("company", F.explode(trigrams(F.col("name"))).alias("gram")).groupBy("company", "gram").agg(
-        F.count(F.lit(1)).alias("n"))
-    pairs = (_prefixes(orphans, common, threshold)
-             .join(_prefixes(known, common, threshold).withColumnRenamed("name", "ledger"), ["company", "gram"])
-             .select("company", "name", "ledger").distinct())
-    a, b = trigrams(F.col("name")), trigrams(F.col("ledger"))
-    score = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    best = (pairs.withColumn("score", score).filter(F.col("score") > threshold).groupBy("company", "name")
-            .agg(F.min(F.struct((-F.col("score")).alias("minus"), "ledger")).alias("best")))
-    return orphans.join(best, ["company", "name"], "left").select(
-        "company", "name", "uses", F.col("best.ledger").alias("suggestion"), (-F.col("best.minus")).alias("score"))
+
+    def blocks(names: DataFrame, count: str) -> DataFrame:
+        return names.groupBy("company").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NAMES).cast("int").alias(count))
+
+    # Companies without ledgers keep their unknown names; ledgers of companies without unknown names are not needed.
+    sizes = F.broadcast(blocks(orphans, "orphan_block").join(blocks(known, "ledger_block"), "company", "left"))
+
+    def dealt(names: DataFrame, own: str, other: str, how: str):
+        """Each name in its own block, once for every block of the other side."""
+        others = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        return (names.withColumn("grams", trigrams(F.col("name"))).join(sizes, "company", how)
+                .withColumn(own, F.pmod(F.xxhash64("name"), F.coalesce(own, F.lit(1))).cast("int"))
+                .withColumn(other, F.explode(others)).groupBy("company", "orphan_block", "ledger_block"))
+
+    found = (dealt(orphans, "orphan_block", "ledger_block", "left")
+             .cogroup(dealt(known, "ledger_block", "orphan_block", "inner"))
+             .applyInArrow(_closest(threshold), "company string, name string, uses long, ledger string, score double"))
+    best = F.min(F.when(F.col("score").isNotNull(), F.struct((-F.col("score")).alias("minus"), "ledger")))
+    return (found.groupBy("company", "name").agg(F.first("uses").alias("uses"), best.alias("best"))
+            .select("company", "name", "uses", F.col("best.ledger").alias("suggestion"), (-F.col("best.minus")).alias("score")))
 
 
 MATCH_ORPHAN_NAMES_SQL = """

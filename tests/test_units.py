@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import anomalies, hierarchy, itc, quality, search, validation
+from ledgerspark.functions.text import trigrams_py
+from ledgerspark.operators import anomalies, hierarchy, itc, name_repair, quality, search, validation
 from ledgerspark.plans import merge
 
 from .books_builder import D, ledger, ledgers_df, voucher, vouchers_df
@@ -287,3 +288,26 @@ def test_increments_in_any_split_equal_one_load(spark):
     for part in (feed_rows[:cuts[0]], feed_rows[cuts[0]:cuts[1]], feed_rows[cuts[1]:]):
         current = spark.createDataFrame(merge.upsert_vouchers(current, with_feed(part)).collect(), stored.schema)
     assert state(current) == want
+
+
+def test_unknown_names_meet_every_ledger_of_their_company_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(name_repair, "BLOCK_NAMES", 7)
+    ledgers = [("Co", f"{a} {b} Stores") for a in ("Om", "Jai", "Shree", "Amrut", "Indus") for b in ("Steel", "Paper", "Tools", "Zinc")]
+    ledgers += [("Other", "Om Steel Traders"), ("Co", "om steel stores"), ("Co", None), (None, "Om Steel Store")]
+    used = [("Co", f"{a} {b} Store", 2) for a in ("Om", "Jay", "Shri", "Kiran") for b in ("Steel", "Papers", "Tool")]
+    used += [("Co", "Om Steel Stores", 1), ("Co", "xyz", 3), ("Empty", "Om Steel Store", 4), (None, "Om Steel Store", 5)]
+    got = name_repair.match_orphan_names(spark.createDataFrame(used, "company string, name string, uses long"),
+                                         spark.createDataFrame(ledgers, "company string, name string"))
+
+    def closest(company, name):
+        grams, found = set(trigrams_py(name)), []
+        for other, ledger in ledgers:
+            if ledger is not None and other == company is not None:
+                theirs = set(trigrams_py(ledger))
+                found.append((-len(grams & theirs) / len(grams | theirs), ledger))
+        best = min(found, default=(0, None))
+        return (best[1], -best[0]) if -best[0] > 0.3 else (None, None)
+
+    expected = {(c, n, uses, *closest(c, n)) for c, n, uses in used if c is None or (c, n) not in ledgers}
+    rows = list(map(tuple, got.collect()))
+    assert len(rows) == len(expected) == 15 and set(rows) == expected
