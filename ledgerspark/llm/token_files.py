@@ -27,15 +27,18 @@ from ..session import fresh_path
 from .tables import map_batches
 
 BLOCK_IDS = 65_536
-#: Cached pieces of text in a worker process; about 150 MB.
-CACHED = 600_000
+#: Cached pieces of text in a worker process; about 200 bytes each.
+CACHED = 1_000_000
+#: Characters of a stretch that is not encoded together with others.
+LONG = 100
+#: Bytes of text that are encoded together.
+TOGETHER = 8_000_000
 #: Blanks that stand together or at the end, and blanks other than spaces and line breaks.
 UNEVEN = (r"[ \n][ \n]|[ \n]\z|[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 SINGLE_BLANK = re.compile(r"(?=[ \n]\S)")
-ANY_BLANK = re.compile(r"\s")
-#: How byte-level vocabularies write a space.
-SPACE = "\u0120"
+#: How byte-level vocabularies write a space and a line break.
+SPACE, LINE_BREAK = "\u0120", "\u010a"
 MARKS = ".,;:!?*%#)"
 
 
@@ -44,7 +47,9 @@ class CachedEncoder:
 
     The tokenizer never joins what stands before a space or line break with
     what follows, if the next character is not blank.  So texts are cut there,
-    and each distinct stretch is encoded once.
+    and each distinct stretch is encoded once.  A stretch is written without
+    the space before it, but with a line break before it; the first one of a
+    text gets a line break, whose id is taken out again.
     """
 
     current: CachedEncoder | None = None
@@ -58,13 +63,16 @@ class CachedEncoder:
         # Texts with one of the vocabulary's special tokens are encoded whole.
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
+        self.alone = re.compile("|".join([r"\s", *special]))
         self.uneven = "|".join([UNEVEN, *special])
         pieces = self.tokenizer.get_vocab()
-        self.after_space = np.zeros(max(pieces.values()) + 1, bool)
-        self.after_space[[k for piece, k in pieces.items() if piece[0] == SPACE]] = True
+        self.begins = np.zeros(max(pieces.values()) + 1, bool)
+        self.begins[[k for piece, k in pieces.items() if piece[0] in (SPACE, LINE_BREAK)]] = True
+        self.line_break = np.array([pieces[LINE_BREAK]], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
+        self.n_chars = 0
 
     @classmethod
     def of(cls, definition: str) -> CachedEncoder:
@@ -75,76 +83,84 @@ class CachedEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         out = []
-        for k in range(0, len(texts), 1000):
-            found = self.tokenizer.encode_batch_fast(texts[k:k + 1000], add_special_tokens=False)
+        for k in range(0, len(texts), 100):
+            found = self.tokenizer.encode_batch_fast(texts[k:k + 100], add_special_tokens=False)
             out += [np.array(e.ids, "<u4").tobytes() for e in found]
         return out
 
-    def _learn(self, stretches: set[str]) -> None:
-        """Encode new stretches; words all at once, as a text that is cut again at its spaces."""
-        blank = [x for x in stretches if ANY_BLANK.search(x)]
-        self.known.update(zip(blank, self._encode([x if x[0] == "\n" else " " + x for x in blank])))
-        # Marks at the end of a word are a piece of their own.
-        marked = {x: x.rstrip(MARKS) for x in stretches.difference(blank) if x[-1] in MARKS}
-        marked = {x: word for x, word in marked.items() if word and word[-1].isalnum()}
-        words = list({*stretches.difference(blank, marked), *marked.values()} - self.known.keys())
-        for k in range(0, len(words), 2000):
-            some = words[k:k + 2000]
-            found = self._encode([" " + " ".join(some)])[0]
-            cuts = [*(4 * np.flatnonzero(self.after_space[np.frombuffer(found, "<u4")])).tolist(), len(found)]
+    def _learn(self, stretches: list[str], even: bool) -> None:
+        """Encode new stretches; words all at once, as a text that is cut again where they begin."""
+        alone = [x for x in stretches if len(x) > LONG or not even and self.alone.search(x, 1)]
+        # Blanks at the beginning of a text must not meet the line break before it.
+        found = self._encode([x[1:] if x[0] == "\n" else " " + x for x in alone])
+        self.known.update((x, self.line_break + ids if x[0] == "\n" else ids) for x, ids in zip(alone, found))
+        words = [x for x in stretches if x not in self.known] if alone else stretches
+        for k in range(0, len(words), 1000):
+            some = words[k:k + 1000]
+            found = self._encode([(" " + " ".join(some)).replace(" \n", "\n")])[0]
+            cuts = [*(4 * np.flatnonzero(self.begins[np.frombuffer(found, "<u4")])).tolist(), len(found)]
             self.known.update(zip(some, map(found.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-        ends = list({x[len(word):] for x, word in marked.items()} - self.marks.keys())
-        self.marks.update(zip(ends, self._encode(ends)))
-        self.known.update((x, self.known[word] + self.marks[x[len(word):]]) for x, word in marked.items())
+
+    def _ids(self, stretches: pa.Array, even: bool) -> pa.Array:
+        """The ids of each stretch.  Those not seen for long are forgotten."""
+        if len(self.known) > CACHED // 2 or self.n_chars > CACHED * 8:
+            self.known, self.older, self.marks, self.n_chars = {}, self.known, {}, 0
+        # Marks at the end of a word are a piece of their own.
+        words = stretches.to_numpy(zero_copy_only=False).tolist()
+        n_marks = pc.subtract(pc.binary_length(stretches), pc.binary_length(pc.utf8_rtrim(stretches, MARKS))).to_numpy()
+        ends = {}
+        for k, n in zip((rows := np.flatnonzero(n_marks)).tolist(), n_marks[rows].tolist()):
+            if words[k][-n - 1:-n].isalnum() and (even or not self.special.search(words[k])):
+                words[k], ends[k] = words[k][:-n], words[k][-n:]
+        ids = list(map(self.known.get, words))
+        missing = [k for k, found in enumerate(ids) if found is None]
+        new = {words[k] for k in missing}
+        self.n_chars += sum(map(len, new))
+        again = {x: found for x in new if (found := self.older.get(x))}
+        self.known.update(again)
+        self._learn(list(new - again.keys()), even)
+        for k in missing:
+            ids[k] = self.known[words[k]]
+        marks = list(set(ends.values()) - self.marks.keys())
+        self.marks.update(zip(marks, self._encode(marks)))
+        for k, end in ends.items():
+            ids[k] += self.marks[end]
+        return pa.array(ids, pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text and the end id after them, as little-endian unsigned 32-bit integers."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        for k in range(0, len(texts), 500):
-            some = texts[k:k + 500]
+        step = max(1, TOGETHER * len(texts) // max(1, texts.nbytes))
+        for k in range(0, len(texts), step):
+            some = texts[k:k + step]
             uneven = pc.match_substring_regex(some, self.uneven)
-            even = pc.split_pattern(pc.replace_substring(some.filter(pc.invert(uneven)), "\n", " \n"), " ")
+            even = pc.replace_substring(some.filter(pc.invert(uneven)), "\n", " \n")
+            even = pc.split_pattern(pc.binary_join_element_wise(pa.scalar("\n", even.type), even, pa.scalar("", even.type)), " ")
             cut = pa.array(map(self._cut, some.filter(uneven).to_pylist()), even.type)
-            found = {False: self._join(even, end_id), True: self._join(cut, end_id)}
+            found = {False: self._join(even, end_id, even=True), True: self._join(cut, end_id, even=False)}
             for which in uneven.to_pylist():
                 yield next(found[which])
 
-    def _join(self, parts: pa.ListArray, end_id: int) -> Iterator[np.ndarray]:
-        """The ids of texts that are given as their stretches."""
+    def _join(self, parts: pa.ListArray, end_id: int, even: bool) -> Iterator[np.ndarray]:
+        """The ids of texts that are given as their stretches; ``even`` ones hold no further blanks."""
         if not len(parts):
             return
-        flat, ends = parts.flatten(), np.cumsum(pc.list_value_length(parts).to_numpy())
-        starts = np.concatenate([[0], ends[:-1]])
-        inner = np.ones(len(flat), bool)
-        inner[starts] = False
-        stretches = flat.filter(pa.array(inner)).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED // 2:
-            self.known, self.older = {}, self.known
-        new = set(distinct) - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((x, self.older[x]) for x in again)
-        self._learn(new - again)
-        # A table of ids with an entry for each distinct stretch, each text's beginning, and the end.
-        table = [*map(self.known.__getitem__, distinct), *self._encode(flat.take(pa.array(starts)).to_pylist()),
-                 np.array([end_id], "<u4").tobytes()]
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        entries = np.empty(len(flat), np.int64)
-        entries[starts] = len(distinct) + np.arange(len(parts))
-        entries[inner] = stretches.indices.to_numpy(zero_copy_only=False)
-        entries = np.insert(entries, ends, len(table) - 1)
-        counts = sizes[entries]
-        done = np.cumsum(counts)
-        start = (np.cumsum(sizes) - sizes)[entries]
-        ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(start - done + counts, counts) + np.arange(done[-1])]
-        yield from np.split(ids, done[ends[:-1] + np.arange(len(parts) - 1)])
+        stretches = parts.flatten().dictionary_encode()
+        found = self._ids(stretches.dictionary, even).take(stretches.indices)
+        ends = np.cumsum(pc.binary_length(found).to_numpy())[np.cumsum(pc.list_value_length(parts).to_numpy()) - 1] // 4
+        starts = [0, *ends.tolist()]
+        # The line break before the next text gives its place to the end id.
+        ids = np.append(np.frombuffer(found.buffers()[2], "<u4", starts[-1]), np.uint32(end_id))
+        ids[starts] = end_id
+        for start, end in zip(starts, starts[1:]):
+            yield ids[start + 1:end + 1]
 
     def _cut(self, text: str) -> list[str]:
-        """The stretches of a text with any blanks; all but the first are without the space before them."""
+        """The stretches of a text with any blanks."""
         if self.special.search(text):
-            return [text]
+            return ["\n" + text]
         first, *rest = SINGLE_BLANK.split(text)
-        return [first, *[x[1:] if x[0] == " " else x for x in rest]]
+        return ["\n" + first, *[x[1:] if x[0] == " " else x for x in rest]]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = None, id_col: str = "doc_id",

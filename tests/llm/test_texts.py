@@ -289,3 +289,18 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark):
             ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
             assert found[k].start == start and np.frombuffer(found[k].ids, "<u4").tolist() == ids, text
             start += len(ids)
+
+
+def test_words_that_are_known_are_not_encoded_again(monkeypatch):
+    import pyarrow as pa
+
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder, sent = token_files.CachedEncoder(file.read()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    texts = pa.array(["Rain fell, then snow.\nSnow stayed", "Wind rose; then rain.", "two\n\nparts  here "])
+    first = [ids.tolist() for ids in encoder.encode(texts, 0)]
+    assert sent
+    sent.clear()
+    assert [ids.tolist() for ids in encoder.encode(texts, 0)] == first
+    assert not sent
